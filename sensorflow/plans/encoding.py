@@ -18,7 +18,7 @@ DEVICE_READINGS = "device_readings"
 
 def device_readings(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return read_table(spark, base, DEVICE_READINGS)
+    return read_table(spark, base, DEVICE_READINGS, spread=True)
 
 
 def round_measures(spark: SparkSession, base: str) -> DataFrame:

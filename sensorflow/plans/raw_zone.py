@@ -46,7 +46,7 @@ def raw_zone_decode(spark: SparkSession, base: str) -> DataFrame:
     event_date, written under a new folder, and return it."""
     pin_utc(spark)
     out = f"{run_dir(spark, 'raw_zone_decode')}/readings"
-    typed = decode_raw(read_table(spark, base, LANDED))
+    typed = decode_raw(read_table(spark, base, LANDED, spread=True))
     write_partitioned(typed, out, "event_date")
     return spark.read.parquet(out).select(*RAW_DECODED_COLUMNS)
 
@@ -72,7 +72,7 @@ def raw_zone_backfill_means(spark: SparkSession, base: str, table: str = BACKFIL
     """Rebuild the full history of one-minute means into `table`, replacing
     the previous backfill, and return the table."""
     pin_utc(spark)
-    means = backfill_means(read_table(spark, base, LANDED), read_table(spark, base, ENVELOPES))
+    means = backfill_means(read_table(spark, base, LANDED, spread=True), read_table(spark, base, ENVELOPES, spread=True))
     means.write.mode("overwrite").format("parquet").saveAsTable(table)
     return spark.table(table)
 

@@ -10,9 +10,25 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table `name` under `base`; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table `name` under `base`; filters and projections reach the scan.
+
+    spread=True is for CPU-heavy work such as JSON decoding right after the
+    scan: see `spread_over_cores`.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when its scan yields fewer
+    partitions than there are cores, as a table written in one large row
+    group does. Large tables already split into many more partitions than
+    cores and pass through without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:

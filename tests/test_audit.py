@@ -61,3 +61,16 @@ def test_key_partition_audit_matches_brute_force(spark, odd):
     assert {r.key_text: (r.partitions, r.records) for r in got} == {
         k.decode("utf-8"): (len(parts[k]), counts[k]) for k in counts
     }
+
+
+def test_quarantine_split_covers_every_record_once(spark, odd):
+    from sensorflow.workspace import run_dir
+
+    path = validation.quarantine_readings(spark, validation._envelopes(spark, odd), run_dir(spark, "split"))
+    valid = validation.valid_readings(spark, path)
+    quarantined = validation.quarantined_records(spark, path)
+    total = len(_records(odd))
+    assert valid.count() + quarantined.count() == total
+    ids = valid.select("topic", "partition", "offset").unionByName(quarantined.select("topic", "partition", "offset"))
+    assert ids.distinct().count() == total
+    assert valid.where("event_time is null").count() == 0

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import encode_envelopes
+from sensorflow.schema import DEFAULT_TOPIC_PARTITIONS
+from sensorflow.sources.synthetic import synthetic_stream, synthetic_table
 from sensorflow.sources.tables import read_table
 from sensorflow.sources.topic import records_from_offsets
-from sensorflow.workspace import pin_utc
+from sensorflow.sources.topic_folder import publish_to_folder, read_folder_topic, start_publish_to_folder
+from sensorflow.workspace import pin_utc, run_dir
 
 ENVELOPES = "sensor_envelopes"
 
@@ -23,8 +27,46 @@ def topic_read_from_offsets(
     return records_from_offsets(read_table(spark, base, ENVELOPES), offsets, topic)
 
 
-def publish_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Stored device readings as keyed wire-format envelopes, one per reading,
-    ready for `write_topic`."""
+def publish_readings(spark: SparkSession, base: str, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """Encode stored device readings into keyed wire-format envelopes and
+    publish them, one record per reading; returns what was published.
+
+    With a broker, `write_topic` does the publishing; here the records go to
+    a new folder topic.
+    """
     pin_utc(spark)
-    return encode_envelopes(read_table(spark, base, "device_readings"))
+    path = f"{run_dir(spark, 'publish_readings')}/topic"
+    envelopes = encode_envelopes(read_table(spark, base, "device_readings", spread=True))
+    publish_to_folder(envelopes, path, partitions, keep=("reading_id",))
+    return read_folder_topic(spark, path).select("reading_id", "key", "value")
+
+
+def topic_write_envelopes(spark: SparkSession, base: str, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+    """Publish the topic table's key and value columns to another topic and
+    read back what landed, with each record's partition."""
+    pin_utc(spark)
+    path = f"{run_dir(spark, 'topic_write_envelopes')}/topic"
+    publish_to_folder(read_table(spark, base, ENVELOPES), path, partitions)
+    return read_folder_topic(spark, path).select("key", "value", "partition")
+
+
+def synthetic_load_stream(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """Publish a paced stream of synthetic readings as envelopes, sized from
+    the stored readings: as many sensors as they name and one micro-batch of
+    as many readings as they hold. Returns the published records."""
+    pin_utc(spark)
+    stored = read_table(spark, base, "device_readings")
+    sizes = stored.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("sensors")).first()
+    root = run_dir(spark, "synthetic_load_stream")
+    readings = synthetic_stream(spark, max(int(sizes.n), 1), seed, max(int(sizes.sensors), 1))
+    envelopes = encode_envelopes(readings, keep=())
+    start_publish_to_folder(envelopes, f"{root}/topic", f"{root}/checkpoint").awaitTermination()
+    return read_folder_topic(spark, f"{root}/topic").select("key", "value", "partition")
+
+
+def synthetic_readings_table(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """A synthetic readings table as large as the stored readings and over as
+    many sensors."""
+    stored = read_table(spark, base, "device_readings")
+    sizes = stored.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("sensors")).first()
+    return synthetic_table(spark, int(sizes.n), seed, max(int(sizes.sensors), 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import decode_envelopes, encode_envelopes, key_by_sensor as key_readings
 from sensorflow.operators import round_measures as round_readings
 from sensorflow.operators import windowed_means
+from sensorflow.plans import duckdb_sql as sql
 from sensorflow.operators.encode import payload_json, wire_time
 from sensorflow.schema import DEFAULT_TOPIC_PARTITIONS, SOURCE_ZONE
 from sensorflow.sources.tables import read_table
@@ -57,3 +58,10 @@ def published_minute_means(spark: SparkSession, base: str) -> DataFrame:
     envelopes = encode_envelopes(device_readings(spark, base), keep=())
     decoded = decode_envelopes(envelopes, keep=(), fields=("sensor_id", "temperature", "air_quality_index", "timestamp"))
     return windowed_means(decoded, "1 minute")
+
+
+# DuckDB statement of the wire time.
+FORMAT_WIRE_TIME_SQL = """
+SELECT reading_id, strftime(timezone('America/Montevideo', measured_at), '%d-%m-%Y %H:%M:%S') AS timestamp
+FROM device_readings
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.dates import utc_date
 from sensorflow.operators import decode_envelopes, distinct_records, windowed_means
+from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import ENVELOPE_SCHEMA, LANDED_COLUMNS, LANDED_SCHEMA, RECORD_ID
 from sensorflow.sources.raw_zone import compact_raw, land_raw, write_partitioned
 from sensorflow.sources.tables import read_table, stream_table
@@ -86,3 +87,27 @@ def raw_zone_land(spark: SparkSession, base: str) -> DataFrame:
     query = land_raw(stream_table(spark, base, ENVELOPES, ENVELOPE_SCHEMA), raw, checkpoint)
     query.awaitTermination()
     return spark.read.schema(LANDED_SCHEMA).parquet(raw).select(*LANDED_COLUMNS)
+
+
+# DuckDB statements of the raw-zone history.
+_DISTINCT_LANDED = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM landed_envelopes'
+RAW_ZONE_DECODE_SQL = f"""
+SELECT topic, "partition", "offset", ingest_date, sensor_id, temperature, humidity, air_quality_index, timestamp,
+       event_time, CAST(event_time AS DATE) AS event_date
+FROM ({sql.decoded(f"({_DISTINCT_LANDED})", 'topic, "partition", "offset", ingest_date')}) d
+"""
+_ALL_RECORDS = """(SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+  FROM (SELECT topic, "partition", "offset", value FROM landed_envelopes
+        UNION ALL SELECT topic, "partition", "offset", value FROM sensor_envelopes) u)"""
+RAW_ZONE_BACKFILL_MEANS_SQL = sql.means(sql.decoded(_ALL_RECORDS, 'topic, "partition", "offset"'), "minute")
+
+RAW_ZONE_DEDUPE_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType, ingest_date
+FROM landed_envelopes
+"""
+RAW_ZONE_LAND_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS ingest_date
+FROM sensor_envelopes
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorflow.operators import decode_envelopes, decode_lines, distinct_records
+from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import replay_raw
 from sensorflow.sources.tables import stream_table
@@ -139,3 +140,16 @@ def typed_readings_write(spark: SparkSession, base: str) -> DataFrame:
     decoded = decode_envelopes(envelope_stream(spark, base))
     start_typed_readings(decoded, f"{root}/readings", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/readings").select(*TYPED_COLUMNS)
+
+
+# DuckDB statements of the streams' final results: the same as in batch.
+_DECODED = sql.decoded("sensor_envelopes", 'topic, "partition", "offset"')
+SENSOR_STREAM_MINUTE_MEANS_SQL = sql.means(_DECODED, "minute")
+FILE_STREAM_MINUTE_MEANS_SQL = sql.means(
+    sql.decoded("reading_lines", "file_path", text="regexp_replace(value, '^\\x{FEFF}', '')"), "minute"
+)
+TYPED_READINGS_WRITE_SQL = f"""
+SELECT topic, "partition", "offset", sensor_id, temperature, humidity, air_quality_index, timestamp,
+       event_time, CAST(event_time AS DATE) AS event_date
+FROM ({_DECODED}) d
+"""

@@ -70,3 +70,10 @@ def synthetic_readings_table(spark: SparkSession, base: str, seed: int = 0) -> D
     stored = read_table(spark, base, "device_readings")
     sizes = stored.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("sensors")).first()
     return synthetic_table(spark, int(sizes.n), seed, max(int(sizes.sensors), 1))
+
+# DuckDB statement of the whole topic read from its earliest offsets; broker
+# times as naive UTC.
+TOPIC_READ_FROM_OFFSETS_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM sensor_envelopes
+"""

@@ -12,6 +12,7 @@ from sensorflow.schema import ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import replay_raw
 from sensorflow.sources.tables import stream_table
 from sensorflow.streaming import latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
+from sensorflow.streaming.queries import prefer_rocksdb_state
 from sensorflow.streaming.sinks import upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -99,6 +100,7 @@ def replay_means_stream(spark: SparkSession, raw_path: str, first=None, last=Non
     Copies of a record are dropped in the stream; the de-duplication state
     holds one identity per record seen.
     """
+    prefer_rocksdb_state(spark)
     landed = replay_raw(spark, raw_path, first, last, stream=True)
     decoded = decode_envelopes(landed, keep=RECORD_ID, fields=METRIC_FIELDS)
     return distinct_records(decoded).drop(*RECORD_ID)

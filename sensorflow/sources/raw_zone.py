@@ -96,10 +96,10 @@ def replay_raw(
 
 def compact_raw(landed: DataFrame) -> DataFrame:
     """One row per broker record out of an archive where landing restarts
-    wrote some records twice. Copies agree in every column, ingest_date
-    included, so adding it to the key changes nothing but spreads each date
-    over all tasks of the write."""
-    return landed.dropDuplicates(["ingest_date", "topic", "partition", "offset"])
+    wrote some records twice. Copies agree in every column, so this is a
+    distinct over the landed columns: hashed on whole rows, so each date
+    spreads over all tasks of the write."""
+    return distinct_records(landed.select(*LANDED_COLUMNS))
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,24 @@ from sensorflow.operators import windowed_means
 
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, on local disk with changelog
+    checkpoints, instead of executor heap, unless another store is set.
+
+    Complete-mode state never shrinks, so on the heap it would end in
+    out-of-memory errors. A query restarted from a checkpoint keeps the store
+    it was started with.
+    """
+    current = spark.conf.get(_PROVIDER, _HEAP_STORE)
+    if current == _HEAP_STORE:
+        spark.conf.set(_PROVIDER, _ROCKSDB_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def start_metrics(
     readings: DataFrame,
@@ -34,6 +52,7 @@ def start_metrics(
     state live in `checkpoint`, so a restart loses nothing and counts nothing
     twice.
     """
+    prefer_rocksdb_state(readings.sparkSession)
     src = readings
     if watermark is not None:
         src = src.withWatermark("event_time", watermark)

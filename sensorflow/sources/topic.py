@@ -29,8 +29,14 @@ def topic_reader_options(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: Mapping[int, int] | str | None = None,
     stream: bool = True,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Options of the Kafka source for one subscribed topic."""
+    """Options of the Kafka source for one subscribed topic.
+
+    `min_partitions` splits each topic partition's offset range over several
+    tasks, so a topic with few partitions still feeds every core without a
+    shuffle.
+    """
     if isinstance(starting_offsets, str):
         start = starting_offsets
     else:
@@ -43,6 +49,8 @@ def topic_reader_options(
     }
     if not stream:
         opts["endingOffsets"] = "latest"
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     return opts
 
 
@@ -52,9 +60,16 @@ def read_topic(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: Mapping[int, int] | str | None = None,
     stream: bool = True,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The topic's records, as a stream or as a batch up to the current end."""
-    opts = topic_reader_options(servers, topic, starting_offsets, stream)
+    """The topic's records, as a stream or as a batch up to the current end.
+
+    Reading splits into at least `min_partitions` tasks, by default the
+    cluster's default parallelism.
+    """
+    if min_partitions is None:
+        min_partitions = spark.sparkContext.defaultParallelism
+    opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions)
     reader = spark.readStream if stream else spark.read
     return reader.format("kafka").options(**opts).load()
 

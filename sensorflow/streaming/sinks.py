@@ -69,28 +69,24 @@ def upsert_batches(
     micro-batch touches are rewritten: their current rows minus the revised
     keys, plus the revised rows, staged under `staging/batch_id=N` and then
     swapped in with dynamic partition overwrite. Replaying a batch computes
-    the same partitions again, so no key appears twice.
+    the same partitions again, so no key appears twice. The first batch
+    creates the table.
     """
     keys = list(keys)
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         changed = df.withColumn("window_date", utc_date(F.col(time_col)))
+        # An empty table with the batch's schema; a no-op once the table exists.
+        spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_date").parquet(path)
         dates = [r[0] for r in changed.select("window_date").distinct().collect()]
         if not dates:
             return
+        current = spark.read.schema(changed.schema).parquet(path).where(F.col("window_date").isin(dates))
+        cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+        kept = current.join(changed.select(*keys), cond, "left_anti")
+        merged = kept.unionByName(changed.select(*kept.columns))
         staged = f"{staging}/batch_id={batch_id}"
-        try:
-            current = spark.read.parquet(path).where(F.col("window_date").isin(dates))
-        except Exception as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            current = None
-        merged = changed
-        if current is not None:
-            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-            kept = current.join(changed.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns))
         merged.write.mode("overwrite").parquet(staged)
         (
             spark.read.parquet(staged)

@@ -12,7 +12,6 @@ from sensorflow.operators import windowed_means
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,8 +23,7 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     out-of-memory errors. A query restarted from a checkpoint keeps the store
     it was started with.
     """
-    current = spark.conf.get(_PROVIDER, _HEAP_STORE)
-    if current == _HEAP_STORE:
+    if spark.conf.get(_PROVIDER, None) is None:
         spark.conf.set(_PROVIDER, _ROCKSDB_STORE)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 

@@ -48,6 +48,7 @@ def test_round_exact_halves(spark, ints, decimals):
     _check(values, _round_all(spark, values, decimals), decimals)
 
 
+# Time texts made up for the test, most of them malformed on purpose.
 TIMES = [
     ("03-04-2026 10:00:00", dt.datetime(2026, 4, 3, 10, 0, 0)),
     ("2026-04-03 10:00:00", None),

@@ -59,6 +59,7 @@ def _assert_close(got, want):
         assert brute.same(got[k][0], t) and brute.same(got[k][1], a), (k, got[k], (t, a))
 
 
+# Readings made up for the test: two micro-batches whose means are known.
 T = "16-08-2026 23:16:"
 GOLDEN_1 = [("sensor_zona_2", T + "00", 16.46, 23), ("sensor_zona_1", T + "01", 28.02, 125),
             ("sensor_zona_4", T + "02", 26.04, 84), ("sensor_zona_5", T + "03", 30.00, 60),
@@ -85,6 +86,7 @@ def test_golden_micro_batches_across_restart(spark):
     assert second[(W, "sensor_zona_1")][0] == 27.133333333333336
 
 
+# Readings made up for the test: window edges, nulls, a day-late pair.
 LATE = [
     [("a", "01-01-2026 10:00:00", 10.0, 20), ("a", "01-01-2026 10:00:59", None, 21),
      ("a", "01-01-2026 10:01:00", None, None), (None, "01-01-2026 10:00:10", 5.0, 50), ("a", None, 99.0, 99)],

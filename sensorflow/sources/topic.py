@@ -111,3 +111,30 @@ def write_topic(
     opts = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all"}
     opts.update(extra_options or {})
     envelopes.select("key", "value").write.format("kafka").options(**opts).save()
+
+
+def start_write_topic(
+    envelopes: DataFrame,
+    checkpoint: str,
+    servers: str = DEFAULT_SERVERS,
+    topic: str = DEFAULT_TOPIC,
+    trigger: dict | None = None,
+    extra_options: Mapping[str, str] | None = None,
+):
+    """Publish a stream of `key` and `value` columns to a topic.
+
+    The checkpoint records which input each micro-batch published; the Kafka
+    sink is at-least-once, so a batch replayed after a failure may publish
+    some records again.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all"}
+    opts.update(extra_options or {})
+    writer = (
+        envelopes.select("key", "value")
+        .writeStream.format("kafka")
+        .options(**opts)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

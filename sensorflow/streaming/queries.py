@@ -87,3 +87,24 @@ def start_typed_readings(
         .trigger(**(trigger or TRIGGER_AVAILABLE_NOW))
         .start()
     )
+
+
+def start_console(
+    result: DataFrame,
+    num_rows: int = 20,
+    output_mode: str = "complete",
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Print each micro-batch of a streaming result with Spark's console sink,
+    cells untruncated and `num_rows` rows per batch."""
+    writer = (
+        result.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("truncate", "false")
+        .option("numRows", num_rows)
+        .trigger(**(trigger or TRIGGER_AVAILABLE_NOW))
+    )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -183,3 +183,73 @@ def test_typed_readings_once_per_record(spark, small, job):
     n = pq.read_metadata(f"{small}/sensor_envelopes.parquet").num_rows
     assert df.count() == n
     assert df.select("topic", "partition", "offset").distinct().count() == n
+
+
+CONSOLE_SCRIPT = """
+import sys, tempfile
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate())
+spark.sparkContext.setLogLevel("ERROR")
+from sensorflow.operators import windowed_means
+from sensorflow.plans import streams
+from sensorflow.schema import ENVELOPE_SCHEMA
+from sensorflow.sources.tables import stream_table
+from sensorflow.streaming import start_console
+readings = streams.readings_stream(stream_table(spark, sys.argv[1], "sensor_envelopes", ENVELOPE_SCHEMA))
+start_console(windowed_means(readings), num_rows=2, checkpoint=tempfile.mkdtemp(dir="/tmp")).awaitTermination()
+spark.stop()
+"""
+
+
+def test_console_sink_prints_untruncated_rows():
+    import subprocess
+    import sys
+
+    folder = tempfile.mkdtemp(dir="/tmp")
+    # Readings made up for the test; ids are longer than the 20 characters a truncating sink keeps.
+    ids = [f"sensor_zona_9-00000000000000004{i}" for i in range(3)]
+    _write_batch(folder, 1, [(sid, T + f"0{i}", 20.0 + i, 30 + i) for i, sid in enumerate(ids)], 0)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", CONSOLE_SCRIPT, folder], capture_output=True, text=True,
+                         timeout=300, cwd=repo, env={**os.environ, "PYTHONPATH": repo})
+    out = run.stdout
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert "Batch: 0" in out
+    assert sum(sid in out for sid in ids) == 2
+    assert "only showing top 2 rows" in out
+
+
+def test_print_batches_shows_whole_cells(spark, capsys):
+    from sensorflow.streaming import print_batches
+
+    df = spark.createDataFrame([("x" * 40, 1)], "s string, n int")
+    print_batches(num_rows=5)(df, 3)
+    out = capsys.readouterr().out
+    assert "Batch: 3" in out and "x" * 40 in out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_stream_equals_batch_for_any_split(spark, odd, seed):
+    import random
+
+    table = pq.read_table(f"{odd}/sensor_envelopes.parquet")
+    order = list(range(table.num_rows))
+    random.Random(seed).shuffle(order)
+    cuts = sorted(random.Random(seed + 100).sample(range(1, table.num_rows), 3))
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, table.num_rows])):
+        part = table.take(order[a:b])
+        pq.write_table(part, f"{folder}/sensor_envelopes-{n:03d}.parquet")
+        readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
+        result = streams.run_complete_means(spark, readings, root)
+    _assert_close(_result(result), _result(metrics.sensor_minute_metrics(spark, odd)))
+
+
+def test_flagship_plan_shape(spark, small):
+    df = metrics.sensor_minute_metrics(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_avg" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

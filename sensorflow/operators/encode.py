@@ -22,10 +22,12 @@ def wire_time(instant: Column, zone: str = SOURCE_ZONE) -> Column:
 def payload_json(df: DataFrame, time_col: str = "measured_at", zone: str = SOURCE_ZONE) -> Column:
     """JSON text of one reading: sensor id, rounded measures, index, wire time.
 
-    Null fields are left out of the object; NaN is written as "NaN", which the
-    permissive decoder reads back as NaN.
+    Null fields are left out of the object. Non-finite measures are written
+    as bare NaN, Infinity or -Infinity, as Python's json module writes them,
+    rather than the quoted strings of Spark's JSON writer; the permissive
+    decoder reads both back as doubles.
     """
-    return F.to_json(
+    text = F.to_json(
         F.struct(
             F.col("sensor_id"),
             round_half_even(F.col("temperature"), 2).alias("temperature"),
@@ -34,6 +36,7 @@ def payload_json(df: DataFrame, time_col: str = "measured_at", zone: str = SOURC
             wire_time(F.col(time_col), zone).alias("timestamp"),
         )
     )
+    return F.regexp_replace(text, '"(temperature|humidity)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
 
 
 def sensor_key(sensor_id: Column) -> Column:

@@ -50,9 +50,8 @@ def test_encode_payload_parses_back(spark, odd):
         s = src[r.reading_id]
         doc = json.loads(r.json_str)
         assert doc.get("sensor_id") == s["sensor_id"]
-        t = doc.get("temperature")
-        t = float(t) if t == "NaN" else t
-        assert brute.same(t, _r2(s["temperature"]), 0.0)
+        assert brute.same(doc.get("temperature"), _r2(s["temperature"]), 0.0)
+        assert brute.same(doc.get("humidity"), _r2(s["humidity"]), 0.0)
         assert doc.get("air_quality_index") == s["air_quality_index"]
         assert doc.get("timestamp") == _wire(s["measured_at"])
 
@@ -108,3 +107,20 @@ def test_published_minute_means_match_brute_force(spark, odd):
         wt, wa = want[(r.window_start, r.sensor_id)]
         assert brute.same(r.avg_temperature, wt) and brute.same(r.avg_air_quality, wa)
     assert isinstance(got[0].window_start, dt.datetime)
+
+
+def test_non_finite_measures_are_bare_json_numbers(spark):
+    import datetime as dt
+
+    from sensorflow.operators import payload_json
+
+    rows = [(1, "a", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), float("nan"), float("inf"), 20),
+            (2, 'q"temperature":"NaN"', None, -float("inf"), None, None)]
+    df = spark.createDataFrame(rows, "reading_id long, sensor_id string, measured_at timestamp, temperature double, "
+                                     "humidity double, air_quality_index int")
+    out = {r.reading_id: r.j for r in df.select("reading_id", payload_json(df).alias("j")).collect()}
+    assert '"temperature":NaN' in out[1] and '"humidity":Infinity' in out[1]
+    assert '"temperature":-Infinity' in out[2]
+    doc = json.loads(out[2])
+    assert doc["sensor_id"] == 'q"temperature":"NaN"'
+    assert math.isinf(json.loads(out[1])["humidity"])

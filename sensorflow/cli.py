@@ -12,6 +12,7 @@ Submit with Spark's Kafka connector on the classpath.
 from __future__ import annotations
 
 import argparse
+import datetime
 import os
 from collections.abc import Sequence
 
@@ -65,7 +66,8 @@ def run(args: argparse.Namespace):
         means = windowed_means(decode_envelopes(envelopes, keep=()), args.width)
         return start_console(means, args.rows, checkpoint=args.checkpoint, trigger=trigger)
     if args.command == "publish-synthetic":
-        readings = synthetic_stream(spark, args.rows_per_second, args.seed, args.sensors, advance_ms=1000)
+        start = datetime.datetime.now(datetime.timezone.utc)
+        readings = synthetic_stream(spark, args.rows_per_second, args.seed, args.sensors, start, advance_ms=1000)
         envelopes = encode_envelopes(readings, keep=())
         return start_write_topic(envelopes, args.checkpoint, args.servers, args.topic, {"processingTime": "1 second"})
     if args.command == "land-raw":

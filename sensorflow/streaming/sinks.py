@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.dates import utc_date
+from sensorflow.functions.dates import utc_hour
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -65,24 +65,24 @@ def upsert_batches(
     """Merge each micro-batch of new or revised rows into the table at `path`,
     one current row per key; a null key value is one key.
 
-    The table is partitioned by the UTC date of `time_col`. Only the dates a
-    micro-batch touches are rewritten: their current rows minus the revised
-    keys, plus the revised rows, staged under `staging/batch_id=N` and then
-    swapped in with dynamic partition overwrite. Replaying a batch computes
-    the same partitions again, so no key appears twice. The first batch
-    creates the table.
+    The table is partitioned by the UTC hour of `time_col` (`window_hour`).
+    Only the hours a micro-batch touches are rewritten: their current rows
+    minus the revised keys, plus the revised rows, staged under
+    `staging/batch_id=N` and then swapped in with dynamic partition
+    overwrite. Replaying a batch computes the same partitions again, so no
+    key appears twice. The first batch creates the table.
     """
     keys = list(keys)
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        changed = df.withColumn("window_date", utc_date(F.col(time_col)))
+        changed = df.withColumn("window_hour", utc_hour(F.col(time_col)))
         # An empty table with the batch's schema; a no-op once the table exists.
-        spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_date").parquet(path)
-        dates = [r[0] for r in changed.select("window_date").distinct().collect()]
-        if not dates:
+        spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_hour").parquet(path)
+        hours = [r[0] for r in changed.select("window_hour").distinct().collect()]
+        if not hours:
             return
-        current = spark.read.schema(changed.schema).parquet(path).where(F.col("window_date").isin(dates))
+        current = spark.read.schema(changed.schema).parquet(path).where(F.col("window_hour").isin(hours))
         cond = [current[k].eqNullSafe(changed[k]) for k in keys]
         kept = current.join(changed.select(*keys), cond, "left_anti")
         merged = kept.unionByName(changed.select(*kept.columns))
@@ -92,7 +92,7 @@ def upsert_batches(
             spark.read.parquet(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date")
+            .partitionBy("window_hour")
             .parquet(path)
         )
 

@@ -127,7 +127,7 @@ def test_upsert_table_one_row_per_key_after_replay(spark):
     from sensorflow.streaming.sinks import upsert_batches
 
     sink = upsert_batches(f"{root}/table", f"{root}/staging")
-    last = spark.read.parquet(f"{root}/table").drop("window_date")
+    last = spark.read.parquet(f"{root}/table").drop("window_hour")
     sink(last, 99)
     again = spark.read.parquet(f"{root}/table").collect()
     assert len(again) == len(rows)

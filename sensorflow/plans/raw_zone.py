@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +71,31 @@ def backfill_means(landed: DataFrame, live: DataFrame) -> DataFrame:
     return windowed_means(distinct_records(decoded), "1 minute")
 
 
+def point_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Make catalog table `table` an external Parquet table over `path`,
+    replacing an earlier external table of that name. No data is removed:
+    the earlier table's folder stays where it is. A managed table of that
+    name is left alone and reported, since dropping it would delete its data.
+    """
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?", table):
+        raise ValueError(f"not a table name: {table!r}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise RuntimeError(f"{table} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
 def raw_zone_backfill_means(spark: SparkSession, base: str, table: str = BACKFILL_TABLE) -> DataFrame:
-    """Rebuild the full history of one-minute means into `table`, replacing
-    the previous backfill, and return the table."""
+    """Rebuild the full history of one-minute means into a new folder and
+    point catalog table `table` at it, replacing the previous backfill;
+    returns the table."""
     pin_utc(spark)
     means = backfill_means(read_table(spark, base, LANDED, spread=True), read_table(spark, base, ENVELOPES, spread=True))
-    means.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    path = f"{run_dir(spark, 'raw_zone_backfill_means')}/means"
+    means.write.parquet(path)
+    return point_table(spark, table, path)
 
 
 def raw_zone_land(spark: SparkSession, base: str) -> DataFrame:

@@ -66,30 +66,35 @@ def upsert_batches(
     one current row per key; a null key value is one key.
 
     The table is partitioned by the UTC hour of `time_col` (`window_hour`).
-    Only the hours a micro-batch touches are rewritten: their current rows
-    minus the revised keys, plus the revised rows, staged under
-    `staging/batch_id=N` and then swapped in with dynamic partition
-    overwrite. Replaying a batch computes the same partitions again, so no
-    key appears twice. The first batch creates the table.
+    The micro-batch is computed once and written to `staging/batch_id=N`;
+    then only the hours it touches are rewritten: their current rows minus
+    the revised keys, plus the revised rows, staged beside it and swapped in
+    with dynamic partition overwrite. Replaying a batch computes the same
+    partitions again, so no key appears twice. The first batch creates the
+    table.
     """
     keys = list(keys)
+    created = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        changed = df.withColumn("window_hour", utc_hour(F.col(time_col)))
-        # An empty table with the batch's schema; a no-op once the table exists.
-        spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_hour").parquet(path)
+        staged = f"{staging}/batch_id={batch_id}"
+        df.withColumn("window_hour", utc_hour(F.col(time_col))).write.mode("overwrite").parquet(f"{staged}/changed")
+        changed = spark.read.parquet(f"{staged}/changed")
+        if not created:
+            # An empty table with the batch's schema; a no-op when the table exists.
+            spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_hour").parquet(path)
+            created.append(True)
         hours = [r[0] for r in changed.select("window_hour").distinct().collect()]
         if not hours:
             return
         current = spark.read.schema(changed.schema).parquet(path).where(F.col("window_hour").isin(hours))
         cond = [current[k].eqNullSafe(changed[k]) for k in keys]
         kept = current.join(changed.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(changed.select(*kept.columns))
-        staged = f"{staging}/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
+        kept.unionByName(changed.select(*kept.columns)).write.mode("overwrite").parquet(f"{staged}/merged")
         (
-            spark.read.parquet(staged)
+            spark.read.parquet(f"{staged}/merged")
+            .hint("rebalance", "window_hour")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window_hour")

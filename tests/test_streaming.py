@@ -253,3 +253,15 @@ def test_flagship_plan_shape(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_avg" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_backfill_replaces_the_table_without_deleting(spark, small):
+    from sensorflow.plans import raw_zone
+
+    first = raw_zone.raw_zone_backfill_means(spark, small, table="backfill_check")
+    n = first.count()
+    first_path = spark.sql("DESCRIBE TABLE EXTENDED backfill_check").where("col_name = 'Location'").first().data_type
+    second = raw_zone.raw_zone_backfill_means(spark, small, table="backfill_check")
+    second_path = spark.sql("DESCRIBE TABLE EXTENDED backfill_check").where("col_name = 'Location'").first().data_type
+    assert second.count() == n and first_path != second_path
+    assert spark.read.parquet(first_path).count() == n

@@ -59,15 +59,18 @@ def key_by_sensor(
     """Key each reading by its sensor and order each key partition by time.
 
     The output partition of a reading is the `partition_id` column; all
-    readings of one key share it. Rows are range-partitioned and sorted on
-    (partition_id, time), so each output partition's rows come in time order
-    while a hot sensor is still split over several tasks instead of one.
+    readings of one key share it, and keyless readings spread over the
+    partitions by a hash of the `keep` columns. Rows are range-partitioned and
+    sorted on (partition_id, time), so each output partition's rows come in
+    time order while a hot sensor is still split over several tasks instead
+    of one.
     """
     key = sensor_key(F.col("sensor_id"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in keep]), F.lit(partitions)).cast("int")
     return (
         readings.select(*keep, key.alias("key"), F.col(time_col))
-        .withColumn("partition_id", key_partition(F.col("key"), partitions))
-        .orderBy(F.col("partition_id").asc_nulls_last(), F.col(time_col).asc_nulls_last())
+        .withColumn("partition_id", F.coalesce(key_partition(F.col("key"), partitions), spread))
+        .orderBy(F.col("partition_id"), F.col(time_col).asc_nulls_last())
         .select(*keep, "key", "partition_id")
     )
 

@@ -3,7 +3,7 @@ payloads the producer delivered more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions import payload_text
@@ -72,3 +72,31 @@ def repeated_payloads(envelopes: DataFrame) -> DataFrame:
         F.col("last.partition").alias("last_partition"),
         F.col("last.offset").alias("last_offset"),
     )
+
+
+def silent_spans(readings: DataFrame, width_seconds: int = 60, key: str = "sensor_id", time_col: str = "event_time") -> DataFrame:
+    """Per key, each run of consecutive epoch-aligned windows of
+    `width_seconds` that hold no reading, between the key's first and last
+    reading: silent_from (start of the first empty window), silent_until (end
+    of the last one) and missing_windows.
+
+    Readings first collapse to distinct (key, window) pairs, combined
+    map-side, so the ordered scan per key is bounded by the key's time span
+    divided by the width, not by its traffic. Readings without a time are
+    left out; a null key is a key of its own.
+    """
+    w = F.lit(width_seconds)
+    start = F.unix_seconds(F.col(time_col))
+    slots = (
+        readings.where(F.col(time_col).isNotNull())
+        .select(F.col(key), (start - F.pmod(start, w)).alias("slot"))
+        .distinct()
+    )
+    prev = F.lag("slot").over(Window.partitionBy(key).orderBy("slot"))
+    gaps = slots.withColumn("prev", prev).where(F.col("slot") - F.col("prev") > w)
+    return gaps.select(
+        F.col(key),
+        F.timestamp_seconds(F.col("prev") + w).alias("silent_from"),
+        F.timestamp_seconds(F.col("slot")).alias("silent_until"),
+        ((F.col("slot") - F.col("prev")) / w - 1).cast("long").alias("missing_windows"),
+    )

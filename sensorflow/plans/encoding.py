@@ -65,3 +65,18 @@ FORMAT_WIRE_TIME_SQL = """
 SELECT reading_id, strftime(timezone('America/Montevideo', measured_at), '%d-%m-%Y %H:%M:%S') AS timestamp
 FROM device_readings
 """
+
+# DuckDB statement of the rounding: round_even scales by 100 in floating
+# point, which agrees with rounding the exact binary value except for a
+# product within one unit in the last place of a tie.
+ROUND_MEASURES_SQL = """
+SELECT reading_id, round_even(temperature, 2) AS temperature, round_even(humidity, 2) AS humidity, air_quality_index
+FROM device_readings
+"""
+PUBLISHED_MINUTE_MEANS_SQL = """
+SELECT date_trunc('minute', t) AS window_start, date_trunc('minute', t) + INTERVAL 1 MINUTE AS window_end, sensor_id,
+       avg(round_even(temperature, 2)) AS avg_temperature, avg(air_quality_index) AS avg_air_quality
+FROM (SELECT *, date_trunc('second', timezone('America/Montevideo', measured_at)) AS t FROM device_readings) r
+WHERE measured_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -77,3 +77,22 @@ TOPIC_READ_FROM_OFFSETS_SQL = """
 SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
 FROM sensor_envelopes
 """
+
+
+def _field_hash_sql(field: str, seed: int = 0) -> str:
+    return f"('0x' || substr(md5('{seed}:{field}:' || id), 1, 8))::BIGINT"
+
+
+# DuckDB statement of the synthetic table: as many readings and sensors as
+# the stored readings hold, ids from 0, 0.5 s apart from 2026-08-16 UTC.
+SYNTHETIC_READINGS_SQL = f"""
+WITH ids AS (SELECT row_number() OVER () - 1 AS id FROM device_readings),
+     fleet AS (SELECT greatest(count(DISTINCT sensor_id), 1) AS n FROM device_readings)
+SELECT id AS reading_id,
+       'sensor_zona_' || CAST(1 + {_field_hash_sql("sensor_id")} % fleet.n AS VARCHAR) AS sensor_id,
+       TIMESTAMP '2026-08-16 00:00:00' + to_milliseconds(id * 500) AS measured_at,
+       (1500 + {_field_hash_sql("temperature")} % 2301) / 100.0 AS temperature,
+       (3000 + {_field_hash_sql("humidity")} % 6001) / 100.0 AS humidity,
+       CAST(20 + {_field_hash_sql("air_quality_index")} % 131 AS INTEGER) AS air_quality_index
+FROM ids, fleet
+"""

@@ -17,9 +17,10 @@ from sensorflow.workspace import pin_utc
 DEVICE_READINGS = "device_readings"
 
 
-def device_readings(spark: SparkSession, base: str) -> DataFrame:
+def device_readings(spark: SparkSession, base: str, spread: bool = False) -> DataFrame:
+    """The stored readings; spread=True before JSON encoding, the costly part."""
     pin_utc(spark)
-    return read_table(spark, base, DEVICE_READINGS, spread=True)
+    return read_table(spark, base, DEVICE_READINGS, spread=spread)
 
 
 def round_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +38,7 @@ def format_wire_time(spark: SparkSession, base: str, zone: str = SOURCE_ZONE) ->
 
 def encode_payload(spark: SparkSession, base: str) -> DataFrame:
     """Each reading serialized as the JSON payload text of the wire format."""
-    readings = device_readings(spark, base)
+    readings = device_readings(spark, base, spread=True)
     return readings.select("reading_id", payload_json(readings).alias("json_str"))
 
 
@@ -49,13 +50,13 @@ def key_by_sensor(spark: SparkSession, base: str, partitions: int = DEFAULT_TOPI
 
 def encode_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings as keyed binary envelopes ready for the topic."""
-    return encode_envelopes(device_readings(spark, base))
+    return encode_envelopes(device_readings(spark, base, spread=True))
 
 
 def published_minute_means(spark: SparkSession, base: str) -> DataFrame:
     """End to end in batch: encode readings as the producer does, decode them
     as the consumer does, and compute per-sensor one-minute means."""
-    envelopes = encode_envelopes(device_readings(spark, base), keep=())
+    envelopes = encode_envelopes(device_readings(spark, base, spread=True), keep=())
     decoded = decode_envelopes(envelopes, keep=(), fields=("sensor_id", "temperature", "air_quality_index", "timestamp"))
     return windowed_means(decoded, "1 minute")
 

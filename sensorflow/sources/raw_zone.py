@@ -66,13 +66,15 @@ def replay_raw(
     first=None,
     last=None,
     stream: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed records whose ingest_date is in [first, last], as stored.
 
     Either bound may be None for no bound. In batch the date predicate prunes
     partition folders before any file is listed for reading. As a stream, a
     closed range is read through a glob of exactly those date folders; an open
-    side reads the folders there are on that side.
+    side reads the folders there are on that side. `max_files_per_trigger`
+    bounds each micro-batch of a stream over a large archive.
     """
     first, last = _as_date(first), _as_date(last)
     cond = F.lit(True)
@@ -83,6 +85,8 @@ def replay_raw(
     if not stream:
         return spark.read.schema(LANDED_SCHEMA).parquet(path).where(cond).select(*LANDED_COLUMNS)
     reader = spark.readStream.schema(LANDED_SCHEMA).option("basePath", path)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if first is not None and last is not None:
         if last < first:
             glob = f"{path}/ingest_date=__none__"

@@ -30,6 +30,7 @@ def topic_reader_options(
     starting_offsets: Mapping[int, int] | str | None = None,
     stream: bool = True,
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options of the Kafka source for one subscribed topic.
 
@@ -51,6 +52,8 @@ def topic_reader_options(
         opts["endingOffsets"] = "latest"
     if min_partitions:
         opts["minPartitions"] = str(int(min_partitions))
+    if stream and max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
 
 
@@ -61,15 +64,18 @@ def read_topic(
     starting_offsets: Mapping[int, int] | str | None = None,
     stream: bool = True,
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic's records, as a stream or as a batch up to the current end.
 
     Reading splits into at least `min_partitions` tasks, by default the
-    cluster's default parallelism.
+    cluster's default parallelism. `max_offsets_per_trigger` caps a
+    micro-batch, so a backlog is consumed in bounded batches (an
+    available-now run still reads all of it).
     """
     if min_partitions is None:
         min_partitions = spark.sparkContext.defaultParallelism
-    opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions)
+    opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions, max_offsets_per_trigger)
     reader = spark.readStream if stream else spark.read
     return reader.format("kafka").options(**opts).load()
 

@@ -37,6 +37,7 @@ def start_metrics(
     width: str = "1 minute",
     watermark: str | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-sensor windowed means of a stream of decoded readings.
 
@@ -48,9 +49,14 @@ def start_metrics(
 
     `batch_fn(df, batch_id)` receives each micro-batch's output; progress and
     state live in `checkpoint`, so a restart loses nothing and counts nothing
-    twice.
+    twice. `state_partitions` sets the number of state partitions of a new
+    query (it is fixed in the checkpoint at the first start); size it to the
+    state expected at full scale.
     """
-    prefer_rocksdb_state(readings.sparkSession)
+    spark = readings.sparkSession
+    prefer_rocksdb_state(spark)
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     src = readings
     if watermark is not None:
         src = src.withWatermark("event_time", watermark)

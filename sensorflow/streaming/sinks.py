@@ -7,6 +7,8 @@ replayed after a restart rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +37,16 @@ def snapshot_batches(path: str) -> BatchFn:
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The result of the newest micro-batch written by `snapshot_batches`."""
+    """The result of the newest micro-batch written by `snapshot_batches`.
+
+    The newest batch id comes from the snapshot files' folder names, a
+    listing without a scan; the read then prunes to that one folder.
+    """
     snaps = spark.read.parquet(path)
-    latest = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+    ids = {int(m.group(1)) for f in snaps.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
+    if not ids:
+        return snaps.drop("batch_id")
+    return snaps.where(F.col("batch_id") == F.lit(max(ids))).drop("batch_id")
 
 
 def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:

@@ -163,7 +163,7 @@ def test_land_restart_neither_loses_nor_repeats(spark):
     assert one.count() == len(LATE[1])
     assert "PartitionFilters: [isnotnull(ingest_date" in one._jdf.queryExecution().executedPlan().toString() or \
         "ingest_date" in one._jdf.queryExecution().executedPlan().toString()
-    streamed = replay_raw(spark, f"{root}/raw", "2026-08-19", "2026-08-20", stream=True)
+    streamed = replay_raw(spark, f"{root}/raw", "2026-08-19", "2026-08-20", stream=True, max_files_per_trigger=1)
     q = streamed.writeStream.format("memory").queryName("replayed").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("replayed").count() == len(LATE[1]) + len(LATE[2])

@@ -88,3 +88,16 @@ def test_silent_spans_small_case(spark):
     df = spark.createDataFrame(rows, "sensor_id string, event_time timestamp")
     got = [tuple(r) for r in silent_spans(df).collect()]
     assert got == [("a", t(2026, 1, 1, 10, 2), t(2026, 1, 1, 10, 5), 3)]
+
+
+def test_split_quarantine_operator(spark):
+    from sensorflow.operators import decode_envelopes, split_quarantine
+
+    # Payloads made up for the test: one good, one with bad time text, one not JSON.
+    payloads = [b'{"sensor_id":"a","timestamp":"01-01-2026 10:00:00"}', b'{"sensor_id":"a","timestamp":"2026-01-01"}',
+                b"nope"]
+    env = spark.createDataFrame([("t", 0, i, b"k", p) for i, p in enumerate(payloads)],
+                                "topic string, partition int, offset long, key binary, value binary")
+    valid, quarantined = split_quarantine(decode_envelopes(env, keep=("topic", "partition", "offset", "key", "value")))
+    assert [r.offset for r in valid.collect()] == [0]
+    assert sorted((r.offset, r.reason) for r in quarantined.collect()) == [(1, "bad_time"), (2, "unparseable")]

@@ -265,3 +265,54 @@ def test_backfill_replaces_the_table_without_deleting(spark, small):
     second_path = spark.sql("DESCRIBE TABLE EXTENDED backfill_check").where("col_name = 'Location'").first().data_type
     assert second.count() == n and first_path != second_path
     assert spark.read.parquet(first_path).count() == n
+
+
+def _jsonl(folder, name, lines, bom=False):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+        fh.write(("﻿" if bom else "") + "\n".join(lines) + "\n")
+
+
+def test_gateway_files_stream_each_file_once(spark):
+    from sensorflow.operators import decode_lines
+    from sensorflow.sources.files import read_reading_files
+
+    drop, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    # Gateway files made up for the test: a byte-order mark, a blank line, a comment and junk.
+    first = [json.dumps({"sensor_id": "a", "temperature": 20.0, "air_quality_index": 30, "timestamp": T + "00"}),
+             "", "# gateway restarted", "<html>502</html>",
+             "  " + json.dumps({"sensor_id": "b", "temperature": 22.0, "air_quality_index": 40, "timestamp": T + "01"})]
+    _jsonl(f"{drop}/dt=2026-08-16", "gw-000-000001.jsonl", first, bom=True)
+
+    def run():
+        lines = read_reading_files(spark, drop, stream=True)
+        readings = decode_lines(lines, keep=(), fields=("sensor_id", "temperature", "air_quality_index", "timestamp"))
+        return _result(streams.run_complete_means(spark, readings, root))
+
+    assert run() == {(W, "a"): (20.0, 30.0), (W, "b"): (22.0, 40.0)}
+    # The same file dropped again under a second name counts again; the first file is not re-read.
+    _jsonl(f"{drop}/dt=2026-08-16", "gw-000-000001.retry.jsonl", first, bom=True)
+    assert run() == {(W, "a"): (20.0, 30.0), (W, "b"): (22.0, 40.0)}
+    _jsonl(f"{drop}/dt=2026-08-16", "gw-000-000002.jsonl",
+           [json.dumps({"sensor_id": "a", "temperature": 26.0, "air_quality_index": 60, "timestamp": T + "30"})])
+    assert run() == {(W, "a"): (22.0, 40.0), (W, "b"): (22.0, 40.0)}
+    batch = read_reading_files(spark, drop).collect()
+    assert len(batch) == 2 * len(first) + 1
+    assert all(r.file_path.endswith(".jsonl") for r in batch)
+
+
+def test_typed_readings_restart_writes_each_record_once(spark):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    from sensorflow.operators import decode_envelopes as decode
+    from sensorflow.streaming import start_typed_readings
+
+    off = 0
+    for n, rows in enumerate(LATE, start=1):
+        off = _write_batch(folder, n, rows, off)
+        src = stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA)
+        start_typed_readings(decode(src), f"{root}/typed", f"{root}/checkpoint").awaitTermination()
+    typed = spark.read.parquet(f"{root}/typed")
+    assert typed.count() == off
+    assert typed.select("offset").distinct().count() == off
+    dates = {r.event_date for r in typed.select("event_date").distinct().collect()}
+    assert dates == {dt.date(2026, 1, 1), dt.date(2026, 1, 2), None}

@@ -40,37 +40,58 @@ def lateness_by_sensor_day(
     )
 
 
+# Offsets are below 10^19, so partition * 10^19 + offset orders records by
+# (partition, offset) in one decimal, which hash aggregation can keep.
+_OFFSET_SPAN = 10**19
+
+
+def _position(partition: str = "partition", offset: str = "offset"):
+    span = F.lit(str(_OFFSET_SPAN)).cast("decimal(38,0)")
+    return F.col(partition).cast("decimal(38,0)") * span + F.col(offset).cast("decimal(38,0)")
+
+
 def repeated_payloads(envelopes: DataFrame) -> DataFrame:
     """One row per (topic, key, value) delivered at more than one offset:
     the producer sent the same record again.
 
     Columns: topic, key_text, sensor_id and timestamp from the payload,
     copies, and the first and last (partition, offset) holding it. Only
-    non-empty payloads count. The grouping combines copies map-side, so even
-    a payload repeated a billion times costs one row per task before the
-    shuffle; payloads are decoded only for the repeated groups.
+    non-empty payloads count. The grouping is a hash aggregate that combines
+    copies map-side, so even a payload repeated a billion times costs one row
+    per task before the shuffle; payloads are decoded only for the repeated
+    groups.
     """
-    first = F.min(F.struct("partition", "offset"))
-    last = F.max(F.struct("partition", "offset"))
+    span = F.lit(str(_OFFSET_SPAN)).cast("decimal(38,0)")
     groups = (
         envelopes.where(F.length("value") > 0)
         .groupBy("topic", "key", "value")
-        .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"), last.alias("last"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(_position()).alias("first"),
+            F.max(_position()).alias("last"),
+        )
         .where(F.col("copies") > 1)
     )
     decoded = decode_envelopes(
         groups, keep=("topic", "key", "copies", "first", "last"), fields=("sensor_id", "timestamp")
     )
+
+    def part(c: str):
+        return F.floor(F.col(c) / span).cast("int")
+
+    def offset(c: str):
+        return (F.col(c) % span).cast("long")
+
     return decoded.select(
         "topic",
         payload_text("key").alias("key_text"),
         "sensor_id",
         "timestamp",
         "copies",
-        F.col("first.partition").alias("first_partition"),
-        F.col("first.offset").alias("first_offset"),
-        F.col("last.partition").alias("last_partition"),
-        F.col("last.offset").alias("last_offset"),
+        part("first").alias("first_partition"),
+        offset("first").alias("first_offset"),
+        part("last").alias("last_partition"),
+        offset("last").alias("last_offset"),
     )
 
 

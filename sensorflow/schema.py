@@ -50,6 +50,7 @@ WIRE_TIME_PATTERN = "dd-MM-yyyy HH:mm:ss"
 # Zone of the producers' wall clock.
 SOURCE_ZONE = "America/Montevideo"
 
+# Broker defaults: the readings topic and the bootstrap servers.
 DEFAULT_TOPIC = "urban_sensors"
 DEFAULT_SERVERS = "localhost:9092"
 # Partitions of a new topic on the default broker configuration.

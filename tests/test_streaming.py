@@ -316,3 +316,23 @@ def test_typed_readings_restart_writes_each_record_once(spark):
     assert typed.select("offset").distinct().count() == off
     dates = {r.event_date for r in typed.select("event_date").distinct().collect()}
     assert dates == {dt.date(2026, 1, 1), dt.date(2026, 1, 2), None}
+
+
+def test_watermark_drops_too_late_readings(spark):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    # Readings made up for the test: on time, then two hours later, then one far too late.
+    batches = [
+        [("a", "01-01-2026 10:00:00", 10.0, 10)],
+        [("a", "01-01-2026 12:00:00", 20.0, 20), ("a", "01-01-2026 12:00:30", 22.0, 22)],
+        [("a", "01-01-2026 10:00:30", 99.0, 99), ("a", "01-01-2026 12:00:45", 24.0, 24)],
+    ]
+    off = 0
+    for n, rows in enumerate(batches, start=1):
+        off = _write_batch(folder, n, rows, off)
+        readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
+        table = streams.upsert_means(spark, readings, root, watermark="10 minutes")
+    got = _result(table)
+    assert got == {
+        (dt.datetime(2026, 1, 1, 10, 0), "a"): (10.0, 10.0),
+        (dt.datetime(2026, 1, 1, 12, 0), "a"): (22.0, 22.0),
+    }

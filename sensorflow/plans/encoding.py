@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sensorflow.operators import decode_envelopes, encode_envelopes, key_by_sensor as key_readings
 from sensorflow.operators import round_measures as round_readings
 from sensorflow.operators import windowed_means
-from sensorflow.plans import duckdb_sql as sql
 from sensorflow.operators.encode import payload_json, wire_time
 from sensorflow.schema import DEFAULT_TOPIC_PARTITIONS, SOURCE_ZONE
 from sensorflow.sources.tables import read_table

@@ -111,4 +111,4 @@ def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     df.write.partitionBy(by).parquet(path)
 
 
-__all__ = ["compact_raw", "distinct_records", "land_raw", "replay_raw", "with_ingest_date", "write_partitioned"]
+__all__ = ["compact_raw", "land_raw", "replay_raw", "with_ingest_date", "write_partitioned"]

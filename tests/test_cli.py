@@ -4,6 +4,7 @@ from sensorflow.cli import build_parser
 
 
 def test_defaults_come_from_environment(monkeypatch):
+    # Broker address and topic made up for the test.
     monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "kafka:29092")
     monkeypatch.setenv("KAFKA_TOPIC", "other_topic")
     args = build_parser().parse_args(["stream-means", "--checkpoint", "/ck"])

@@ -1,4 +1,5 @@
-"""Randomized payloads: the Spark decoder against the brute-force one."""
+"""Randomized payloads, made up for the test and often malformed on purpose: the
+Spark decoder against the brute-force one."""
 
 import json
 

@@ -114,6 +114,7 @@ def test_non_finite_measures_are_bare_json_numbers(spark):
 
     from sensorflow.operators import payload_json
 
+    # Readings made up for the test, one with a sensor id that mimics JSON.
     rows = [(1, "a", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), float("nan"), float("inf"), 20),
             (2, 'q"temperature":"NaN"', None, -float("inf"), None, None)]
     df = spark.createDataFrame(rows, "reading_id long, sensor_id string, measured_at timestamp, temperature double, "

@@ -51,15 +51,24 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:
     """Print each micro-batch like the console sink, cells untruncated and
-    `num_rows` rows, then pass the batch on to `then`."""
+    `num_rows` rows, then pass the batch on to `then`.
+
+    With `then`, the batch is persisted for the two uses, so its plan runs
+    once; a lost block is recomputed from the batch.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        print("-------------------------------------------")
-        print(f"Batch: {batch_id}")
-        print("-------------------------------------------")
-        df.show(num_rows, truncate=False)
-        if then is not None:
-            then(df, batch_id)
+        batch = df.persist() if then is not None else df
+        try:
+            print("-------------------------------------------")
+            print(f"Batch: {batch_id}")
+            print("-------------------------------------------")
+            batch.show(num_rows, truncate=False)
+            if then is not None:
+                then(batch, batch_id)
+        finally:
+            if then is not None:
+                batch.unpersist()
 
     return write
 

@@ -336,3 +336,15 @@ def test_watermark_drops_too_late_readings(spark):
         (dt.datetime(2026, 1, 1, 10, 0), "a"): (10.0, 10.0),
         (dt.datetime(2026, 1, 1, 12, 0), "a"): (22.0, 22.0),
     }
+
+
+def test_land_replay_backfill_equals_flagship(spark, odd):
+    from sensorflow.plans.raw_zone import backfill_means
+
+    root = tempfile.mkdtemp(dir="/tmp")
+    src = stream_table(spark, odd, "sensor_envelopes", ENVELOPE_SCHEMA)
+    land_raw(src, f"{root}/raw", f"{root}/checkpoint").awaitTermination()
+    landed = replay_raw(spark, f"{root}/raw")
+    live = spark.read.parquet(f"{odd}/sensor_envelopes.parquet")
+    # Every record is both landed and live; each must count once.
+    _assert_close(_result(backfill_means(landed, live)), _result(metrics.sensor_minute_metrics(spark, odd)))

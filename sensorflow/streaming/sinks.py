@@ -91,24 +91,32 @@ def upsert_batches(
     table.
     """
     keys = list(keys)
-    created = []
+    # Per process: whether the table folder exists and whether it holds rows.
+    table = {"created": False, "filled": False}
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         staged = f"{staging}/batch_id={batch_id}"
         df.withColumn("window_hour", utc_hour(F.col(time_col))).write.mode("overwrite").parquet(f"{staged}/changed")
         changed = spark.read.parquet(f"{staged}/changed")
-        if not created:
+        if not table["created"]:
             # An empty table with the batch's schema; a no-op when the table exists.
             spark.createDataFrame([], changed.schema).write.mode("ignore").partitionBy("window_hour").parquet(path)
-            created.append(True)
+            table["created"] = True
         hours = [r[0] for r in changed.select("window_hour").distinct().collect()]
         if not hours:
             return
         current = spark.read.schema(changed.schema).parquet(path).where(F.col("window_hour").isin(hours))
-        cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-        kept = current.join(changed.select(*keys), cond, "left_anti")
-        kept.unionByName(changed.select(*kept.columns)).write.mode("overwrite").parquet(f"{staged}/merged")
+        if not table["filled"] and current.inputFiles():
+            table["filled"] = True
+        if table["filled"]:
+            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+            kept = current.join(changed.select(*keys), cond, "left_anti")
+            merged = kept.unionByName(changed.select(*kept.columns))
+        else:
+            merged = changed
+        merged.write.mode("overwrite").parquet(f"{staged}/merged")
+        table["filled"] = True
         (
             spark.read.parquet(f"{staged}/merged")
             .hint("rebalance", "window_hour")

@@ -89,7 +89,8 @@ def replay_raw(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if first is not None and last is not None:
         if last < first:
-            glob = f"{path}/ingest_date=__none__"
+            # A glob no date folder matches: the range is empty.
+            glob = f"{path}/ingest_date=0000-00-0?"
         else:
             glob = f"{path}/ingest_date={{{','.join(_dates(first, last))}}}"
         src = reader.parquet(glob)

@@ -167,6 +167,13 @@ def test_land_restart_neither_loses_nor_repeats(spark):
     q = streamed.writeStream.format("memory").queryName("replayed").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("replayed").count() == len(LATE[1]) + len(LATE[2])
+    for first, last in (("2030-01-01", "2030-01-02"), ("2026-08-20", "2026-08-19")):
+        empty = replay_raw(spark, f"{root}/raw", first, last, stream=True)
+        name = f"replayed_{first[:4]}_{last[8:]}"
+        q = empty.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        q.awaitTermination()
+        assert spark.table(name).count() == 0
+        assert replay_raw(spark, f"{root}/raw", first, last).count() == 0
 
 
 def test_raw_zone_land_keeps_every_record(spark, small):

@@ -8,9 +8,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorflow.operators import decode_envelopes, decode_lines, distinct_records
 from sensorflow.plans import duckdb_sql as sql
-from sensorflow.schema import ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
+from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import replay_raw
 from sensorflow.sources.tables import stream_table
+from sensorflow.sources.topic import read_topic
 from sensorflow.streaming import latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
 from sensorflow.streaming.queries import prefer_rocksdb_state
 from sensorflow.streaming.sinks import upsert_batches
@@ -57,11 +58,30 @@ def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_
     return latest_snapshot(spark, f"{root}/snapshots").select(*METRIC_COLUMNS)
 
 
-def sensor_stream_minute_means(spark: SparkSession, base: str) -> DataFrame:
+def sensor_stream_minute_means(spark: SparkSession, base: str, num_rows: int | None = 20) -> DataFrame:
     """The topic as a stream from its earliest record: complete-mode
-    one-minute means, re-emitted whole after every micro-batch."""
+    one-minute means, re-emitted whole after every micro-batch, printed to
+    the console untruncated (`num_rows` rows; None prints nothing) and
+    snapshotted; returns the last snapshot."""
     readings = readings_stream(envelope_stream(spark, base))
-    return run_complete_means(spark, readings, run_dir(spark, "sensor_stream_minute_means"))
+    return run_complete_means(spark, readings, run_dir(spark, "sensor_stream_minute_means"), num_rows=num_rows)
+
+
+def topic_minute_means(
+    spark: SparkSession,
+    checkpoint: str,
+    servers: str = DEFAULT_SERVERS,
+    topic: str = DEFAULT_TOPIC,
+    starting_offsets: str = "earliest",
+    num_rows: int = 20,
+    trigger: dict | None = None,
+):
+    """The long-running job on a broker: subscribe to `topic`, decode, keep
+    complete-mode one-minute means and print each micro-batch untruncated.
+    Progress and state live in `checkpoint`; returns the running query."""
+    pin_utc(spark)
+    envelopes = read_topic(spark, servers, topic, starting_offsets, stream=True)
+    return start_metrics(readings_stream(envelopes), checkpoint, print_batches(num_rows), trigger=trigger)
 
 
 def incremental_minute_means(spark: SparkSession, base: str) -> DataFrame:

@@ -21,23 +21,13 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = False)
 
 
 def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin `df` over the cluster's cores when its scan yields fewer
-    partitions than there are cores, as a table written in one large row
-    group does. Large tables already split into many more partitions than
-    cores and pass through without a shuffle."""
+    """Round-robin `df` over the cluster's cores when its scan keeps at most a
+    quarter of them busy, as a small table written in one large row group
+    does. Then the input is small and its shuffle cheap next to the parsing
+    it spreads. A large input splits into many partitions and passes through
+    without a shuffle: moving raw payloads just to use the last idle cores
+    would cost more than it saves."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 4 <= target:
         return df.repartition(target)
     return df
-
-
-def stream_table(spark: SparkSession, base: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Read table `name` under `base` as a file stream with a fixed schema.
-
-    The stream watches the folder `base` and picks up `name.parquet` and any
-    later file of that name pattern, each file once per checkpoint.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base)

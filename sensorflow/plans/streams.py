@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sensorflow.operators import decode_envelopes, decode_lines, distinct_records
+from sensorflow.operators import decode_envelopes, decode_lines, distinct_records, windowed_means
 from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import replay_raw
@@ -14,7 +14,7 @@ from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
 from sensorflow.streaming import latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
 from sensorflow.streaming.queries import prefer_rocksdb_state
-from sensorflow.streaming.sinks import upsert_batches
+from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
 ENVELOPES = "sensor_envelopes"
@@ -51,11 +51,14 @@ def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_
     Calling it again with the same `root` continues from the checkpoint: only
     new input is read and the state carries the earlier windows.
     """
-    sink = snapshot_batches(f"{root}/snapshots")
+    snapshots = f"{root}/snapshots"
+    schema = windowed_means(readings).schema
+    create_snapshot_table(spark, snapshots, schema)
+    sink = snapshot_batches(snapshots)
     if num_rows is not None:
         sink = print_batches(num_rows, then=sink)
     start_metrics(readings, f"{root}/checkpoint", sink).awaitTermination()
-    return latest_snapshot(spark, f"{root}/snapshots").select(*METRIC_COLUMNS)
+    return latest_snapshot(spark, snapshots, schema).select(*METRIC_COLUMNS)
 
 
 def sensor_stream_minute_means(spark: SparkSession, base: str, num_rows: int | None = 20) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorflow.functions.dates import utc_hour
 
@@ -36,19 +37,30 @@ def snapshot_batches(path: str) -> BatchFn:
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The result of the newest micro-batch written by `snapshot_batches`.
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The result of the newest micro-batch written by `snapshot_batches`;
+    empty when there is none yet (pass the result `schema` for that case).
 
     The newest batch id comes from the snapshot files' folder names, a
     listing without a scan; the read then prunes to that one folder.
     """
-    snaps = spark.read.parquet(path)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType(schema.fields + [StructField("batch_id", LongType(), True)]))
+    snaps = reader.parquet(path)
     ids = {int(m.group(1)) for f in snaps.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
     if not ids:
         return snaps.drop("batch_id")
     return snaps.where(F.col("batch_id") == F.lit(max(ids))).drop("batch_id")
 
 
+def create_snapshot_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """An empty snapshot table with the result `schema`, so a run without any
+    input still has one to read; a no-op when the table exists."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
+    spark.createDataFrame([], full).write.mode("ignore").partitionBy("batch_id").parquet(path)
+
+
 def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:
     """Print each micro-batch like the console sink, cells untruncated and
     `num_rows` rows, then pass the batch on to `then`.

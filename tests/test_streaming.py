@@ -355,3 +355,11 @@ def test_land_replay_backfill_equals_flagship(spark, odd):
     live = spark.read.parquet(f"{odd}/sensor_envelopes.parquet")
     # Every record is both landed and live; each must count once.
     _assert_close(_result(backfill_means(landed, live)), _result(metrics.sensor_minute_metrics(spark, odd)))
+
+
+def test_run_without_input_returns_empty_result(spark):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
+    result = streams.run_complete_means(spark, readings, root)
+    assert result.count() == 0
+    assert result.columns == ["window_start", "window_end", "sensor_id", "avg_temperature", "avg_air_quality"]

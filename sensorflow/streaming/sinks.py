@@ -8,7 +8,6 @@ replayed after a restart rewrites the same output instead of adding to it.
 from __future__ import annotations
 
 import re
-
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession

@@ -123,14 +123,13 @@ def upsert_batches(
         if table["filled"]:
             cond = [current[k].eqNullSafe(changed[k]) for k in keys]
             kept = current.join(changed.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(changed.select(*kept.columns))
+            kept.unionByName(changed.select(*kept.columns)).write.mode("overwrite").parquet(f"{staged}/merged")
+            merged = spark.read.parquet(f"{staged}/merged")
         else:
             merged = changed
-        merged.write.mode("overwrite").parquet(f"{staged}/merged")
         table["filled"] = True
         (
-            spark.read.parquet(f"{staged}/merged")
-            .hint("rebalance", "window_hour")
+            merged.hint("rebalance", "window_hour")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("window_hour")

@@ -27,8 +27,12 @@ def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataF
     it spreads. A large input splits into many partitions and passes through
     without a shuffle: moving raw payloads just to use the last idle cores
     would cost more than it saves."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the scan as it is
+        return df
+    if partitions * 4 <= target:
         return df.repartition(target)
     return df
 

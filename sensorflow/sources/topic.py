@@ -74,7 +74,10 @@ def read_topic(
     available-now run still reads all of it).
     """
     if min_partitions is None:
-        min_partitions = spark.sparkContext.defaultParallelism
+        try:
+            min_partitions = spark.sparkContext.defaultParallelism
+        except Exception:  # a Spark Connect session has no context; keep the topic's partitions
+            min_partitions = None
     opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions, max_offsets_per_trigger)
     reader = spark.readStream if stream else spark.read
     return reader.format("kafka").options(**opts).load()

@@ -38,3 +38,64 @@ def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of values[offsets[i]:offsets[i + 1]] for every i, zero for empty runs."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), np.float64 if values.dtype.kind == "f" else np.int64), np.cumsum(values, axis=0, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+#: Word hashes are polynomials in this odd number, modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_WORD = np.zeros(256, bool)
+_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit hashes evenly over all bits."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _powers(n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 of the base and of its inverse modulo 2**64, kept for the process."""
+    if len(cache.get("up", ())) < n:
+        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+            steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+            steps[0] = 1
+            cache[name] = np.cumprod(steps)
+    return cache["up"][:n], cache["down"][:n]
+
+
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in lower-case UTF-8 `data`: runs of letters
+    and digits; each character of the CJK ideographs is a word."""
+    word = _WORD[data]
+    for lead, seconds, width in ((0xC2, range(0x80, 0xC0), 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)):  # punctuation outside ASCII
+        at = np.flatnonzero(data[:-1] == lead)
+        at = at[np.isin(data[at + 1], seconds)]
+        for k in range(width):
+            word[np.minimum(at + k, len(data) - 1)] = False
+    before = np.concatenate([[False], word])[: len(word)]
+    start = word & ~before
+    alone = np.flatnonzero((data >= 0xE4) & (data <= 0xE9) & word)
+    start[alone] = True
+    after = alone[alone + 3 < len(data)] + 3
+    start[after[word[after]]] = True
+    starts = np.flatnonzero(start)
+    ends = np.flatnonzero(word & ~np.concatenate([word[1:], [False]])) + 1  # of runs of words
+    return starts, np.minimum(ends[np.searchsorted(ends, starts, side="right")], np.append(starts[1:], len(data))) if len(starts) else starts
+
+
+def hashed_words(texts: pa.StringArray, prefixes: tuple[int, ...] = ()) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Slices of the texts in order: the first one's index, the place of each
+    text's first word (one more for the end), and the words' 64-bit hashes,
+    then hashes of their first n bytes for each n in `prefixes` (of shorter
+    words, the whole)."""
+    texts = pc.utf8_lower(texts)
+    data, offsets = utf8(texts)
+    for a, b in row_slices(offsets):
+        part = data[offsets[a] : offsets[b]]
+        # a line break after each text keeps words apart
+        rows = offsets[a : b + 1] - offsets[a]
+        part, rows = np.insert(part, rows[1:], 10), rows + np.arange(b - a + 1)
+        starts, ends = word_bounds(part)
+        up, down = _powers(len(part) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:-1])])
+        cut = [ends, *(np.minimum(starts + n, ends) for n in prefixes)]
+        yield a, np.searchsorted(starts, rows), [mix((sums[e] - sums[starts]) * down[starts]) for e in cut]

@@ -96,7 +96,7 @@ def random_candidates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     near = np.repeat(np.searchsorted(np.flatnonzero(ordinary), starts) - first[:-1], n) + np.arange(first[-1])
     each = np.repeat(encoding, n)
     strays = [_strays(_CODE[each, chars], first, _SIZES[encoding]) for chars in (data[inside], letters[near % len(letters)])]
-    return starts, ends, encoding * 16 + np.minimum(np.log2(n / MIN_RANDOM) * 2, 15).astype(np.int64), *strays
+    return starts, ends, encoding * 16 + np.minimum(np.log2(n / MIN_RANDOM), 15).astype(np.int64), *strays
 
 
 def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> np.ndarray:
@@ -189,6 +189,12 @@ def redact_secrets(docs: DataFrame, limits: np.ndarray, mark: str = "[SECRET]")
     return docs.mapInArrow(redact, docs.schema)
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """`docs` with all secrets in text replaced by a mark, and n_chars, if there, as it then is."""
+    clean = redact_secrets(docs, random_limits(docs))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document."""
     docs = read_table(spark, base, "documents")

@@ -7,11 +7,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once by the vectorized steps, which need several times as much memory.
 SLICE_BYTES = 4 << 20
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """`name`, with underscores added until `table` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def string_column(batch: pa.RecordBatch, name: str) -> pa.StringArray:
     """Column `name` with nulls as empty strings."""
     column = pc.fill_null(batch.column(batch.schema.get_field_index(name)), "")

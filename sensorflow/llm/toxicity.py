@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import hashed_words, string_column, sum_runs
+from sensorflow.llm.texts import free_name, hashed_words, string_column, sum_runs
 from sensorflow.sources.tables import read_table
 
 BUCKETS = 1 << 22
@@ -132,18 +132,19 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Factorization
     return model.fit(features, starts, table.column("toxic").to_numpy().astype(float))
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: Column | str) -> DataFrame:
-    """The rows of `docs` (text, `keep`) with score, the probability that the
+def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: Column | str, name: str = "score") -> DataFrame:
+    """The rows of `docs` (text, `keep`) with a column `name`, the probability that the
     text is toxic. A null text counts as empty; without a model, all score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(*keep, F.col("text").alias("scored_text"))
+    scored_text = free_name(docs, "scored_text")
+    rows = docs.select(*keep, F.col("text").alias(scored_text))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.score(string_column(batch, "scored_text")) if shared.value else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], "score"])
+            scores = shared.value.score(string_column(batch, scored_text)) if shared.value else np.zeros(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], name])
 
-    return rows.mapInArrow(score, rows.drop("scored_text").schema.add("score", "double"))
+    return rows.mapInArrow(score, rows.drop(scored_text).schema.add(name, "double"))
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -167,5 +168,6 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, base: str) -> DataFrame:
     """`docs` without the documents that score as toxic."""
-    scored = score_toxicity(docs, _fit_on_labels(docs.sparkSession, base), *docs.columns)
-    return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    score = free_name(docs, "score")
+    scored = score_toxicity(docs, _fit_on_labels(docs.sparkSession, base), *docs.columns, name=score)
+    return scored.where(F.col(score) < TOXIC_FROM).select(*docs.columns)

@@ -22,7 +22,7 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Tokens to keep, and how far the marginals move towards equal weights: 1 leaves them as they are, 0 makes them equal.
 SHARE, TEMPER = 0.7, 0.7
 #: Raking ends when no marginal is off by more than this share of all tokens, or after so many rounds.
-TOLERANCE, ROUNDS = 0.002, 20
+TOLERANCE, ROUNDS = 0.005, 20
 
 
 def topic_of(text: Column) -> Column:
@@ -43,7 +43,7 @@ def tempered_targets(cells: DataFrame, dimension: str, share: float, temper: flo
     for _ in range(20):  # raise the level until the values that have enough make up for the others
         target = F.least("there", level * F.pow("there", F.lit(temper)))
         found = sums.agg(F.sum(target).alias("target"), (share * F.sum("there")).alias("wanted")).first()
-        if not found.wanted or abs(found.target - found.wanted) <= TOLERANCE / 10 * found.wanted:
+        if not found.wanted or abs(found.target - found.wanted) <= TOLERANCE / 5 * found.wanted:
             break
         level *= found.wanted / found.target
     return sums.select("dimension", "value", target.alias("target"))

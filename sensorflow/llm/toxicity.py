@@ -24,7 +24,7 @@ PREFIXES = (4, 5, 6)
 #: About so many labelled documents are learned from.
 FIT_ROWS = 20_000
 #: The terms that tell most about the label; any other counts for nothing.
-TERMS = 4_096
+TERMS = 2_048
 FACTORS = 8
 TOXIC_FROM = 0.7
 
@@ -54,7 +54,7 @@ class FactorizationMachine:
         sums = sum_runs(v, starts)
         return self.bias + sum_runs(self.weights[features], starts) + 0.5 * (sums**2 - sum_runs(v**2, starts)).sum(axis=1), sums
 
-    def fit(self, features: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
+    def fit(self, features: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
         """Minimize the logistic loss by Adam over all documents in each step."""
         row, n = np.repeat(np.arange(len(labels)), np.diff(starts)), len(self.terms)
         share = labels.mean()

@@ -51,11 +51,11 @@ def run(args: argparse.Namespace):
     """Start the job named by `args` and return its streaming query."""
     from pyspark.sql import SparkSession
 
-    from sensorflow.operators import decode_envelopes, encode_envelopes, windowed_means
+    from sensorflow.operators import decode_envelopes, encode_envelopes
     from sensorflow.sources.raw_zone import land_raw
     from sensorflow.sources.synthetic import synthetic_stream
     from sensorflow.sources.topic import read_topic, start_write_topic
-    from sensorflow.streaming import start_console
+    from sensorflow.streaming import print_batches, start_metrics
     from sensorflow.workspace import pin_utc
 
     spark = SparkSession.builder.appName(f"sensorflow-{args.command}").getOrCreate()
@@ -63,8 +63,8 @@ def run(args: argparse.Namespace):
     if args.command == "stream-means":
         pin_utc(spark)
         envelopes = read_topic(spark, args.servers, args.topic, args.starting_offsets, stream=True)
-        means = windowed_means(decode_envelopes(envelopes, keep=()), args.width)
-        return start_console(means, args.rows, checkpoint=args.checkpoint, trigger=trigger)
+        readings = decode_envelopes(envelopes, keep=())
+        return start_metrics(readings, args.checkpoint, print_batches(args.rows), trigger=trigger, width=args.width)
     if args.command == "publish-synthetic":
         start = datetime.datetime.now(datetime.timezone.utc)
         readings = synthetic_stream(spark, args.rows_per_second, args.seed, args.sensors, start, advance_ms=1000)

@@ -28,6 +28,8 @@ def parse_payload(text: Column, schema: StructType = READING_SCHEMA) -> Column:
     keep their values: integers are accepted as doubles, quoted numbers are not,
     fractions and values beyond 32 bits are not ints, a number given for a
     string keeps its JSON text, and NaN is a double. Broken, empty or
-    non-object text gives all fields null (or a null struct).
+    non-object text, and text that goes on after the object, gives all fields
+    null (or a null struct).
     """
-    return F.from_json(text, schema)
+    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)  # the parser ignores what follows the object
+    return F.from_json(whole, schema, {"allowSingleQuotes": "false"})

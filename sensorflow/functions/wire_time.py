@@ -25,7 +25,7 @@ def parse_wire_time(text: Column, zone: str = LABEL_ZONE, on_bad: str = "null")
     """
     if on_bad not in ("null", "fail"):
         raise ValueError("on_bad must be 'null' or 'fail'")
-    zoned = F.concat(text, F.lit(" " + zone))
+    zoned = F.when(F.length(text) == len("dd-MM-yyyy HH:mm:ss"), F.concat(text, F.lit(" " + zone)))
     parsed = F.try_to_timestamp(zoned, F.lit(WIRE_TIME_PATTERN + " VV"))
     if on_bad == "null":
         return parsed
@@ -41,6 +41,11 @@ def parse_wire_time(text: Column, zone: str = LABEL_ZONE, on_bad: str = "null")
     ).otherwise(parsed)
 
 
+def check_wire_time(text: Column, zone: str = LABEL_ZONE) -> Column:
+    """True for null text and text that parses; any other raises."""
+    return text.isNull() | parse_wire_time(text, zone, on_bad="fail").isNotNull()
+
+
 def format_wire_time(instant: Column, zone: str = SOURCE_ZONE) -> Column:
     """Write an instant as `dd-MM-yyyy HH:mm:ss` wall clock in `zone`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorflow.functions import parse_payload, parse_wire_time, payload_text, strip_bom
-from sensorflow.functions.wire_time import LABEL_ZONE
+from sensorflow.functions.wire_time import LABEL_ZONE, check_wire_time
 from sensorflow.schema import READING_FIELDS, READING_SCHEMA, RECORD_ID
 
 
@@ -43,7 +43,7 @@ def flatten_readings(
     """
     schema = _schema_for(fields)
     names = [f.name for f in schema.fields]
-    parsed = F.from_json(text, schema)
+    parsed = parse_payload(text, schema)
     # A null struct (null payload) must still yield a row of nulls.
     filled = F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
     return df.select(*keep, F.inline(F.array(filled))).select(*keep, *names)
@@ -56,6 +56,8 @@ def with_event_time(
     text_col: str = "timestamp",
 ) -> DataFrame:
     """Add `event_time` parsed from the payload's time text, keeping the text."""
+    if on_bad_time == "fail":  # in a filter, which stays even if nothing reads the event time
+        df = df.where(check_wire_time(F.col(text_col), zone))
     return df.withColumn("event_time", parse_wire_time(F.col(text_col), zone, on_bad_time))
 
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 ONE_MINUTE = "1 minute"
 
-# |t| from which t*100 no longer fits the exact hundredths sum.
-_HUNDREDTHS_LIMIT = 9.0e16
-
 
 def assign_window(df: DataFrame, width: str = ONE_MINUTE, time_col: str = "event_time") -> DataFrame:
     """Add epoch-aligned `window_start` and `window_end` of the given width.
@@ -28,10 +25,10 @@ def assign_window(df: DataFrame, width: str = ONE_MINUTE, time_col: str = "event
 
 
 def _hundredths(t: Column) -> tuple[Column, Column]:
-    """round(t*100) half away from zero as a long, and a flag for values it
-    cannot represent (NaN, infinite or too large)."""
-    bad = F.isnan(t) | (F.abs(t) >= F.lit(_HUNDREDTHS_LIMIT))
-    return F.when(~bad, F.round(t * F.lit(100.0)).cast("long")), bad
+    """round(t*100) half away from zero as a whole decimal (null beyond 38
+    digits), and a flag for NaN and infinite values."""
+    bad = F.isnan(t) | (F.abs(t) == F.lit(float("inf")))
+    return F.when(~bad, F.round(t * F.lit(100.0)).try_cast("decimal(38,0)")), bad
 
 
 def windowed_means(
@@ -53,7 +50,8 @@ def windowed_means(
 
     exact=True averages temperature as whole hundredths, sum(round(t*100)) /
     (100*count), so the result is the same bit for bit whatever the partition
-    layout or summation order; a NaN or infinite temperature gives NaN. The
+    layout or summation order; a NaN or infinite temperature gives NaN, and
+    one of more than 36 digits the ordinary mean. The
     air-quality mean sums integers and is always exact.
 
     The aggregate is a partial hash aggregate before one exchange on (window,
@@ -66,9 +64,11 @@ def windowed_means(
         if exact:
             h, bad = _hundredths(F.col("temperature"))
             aggs += [
-                F.sum(h).alias("_t_sum"),
-                F.count(h).alias("_t_n"),
+                F.try_sum(h).alias("_t_sum"),
+                F.count("temperature").alias("_t_n"),
+                F.count(h).alias("_t_fit"),
                 F.max(bad).alias("_t_bad"),
+                F.avg("temperature").alias("_t_avg"),
             ]
         else:
             aggs.append(F.avg("temperature").alias("avg_temperature"))
@@ -80,7 +80,8 @@ def windowed_means(
         if exact:
             out.append(
                 F.when(F.col("_t_bad"), F.lit(float("nan")))
-                .when(F.col("_t_n") > 0, F.col("_t_sum").cast("double") / (F.col("_t_n") * 100).cast("double"))
+                .when((F.col("_t_fit") == F.col("_t_n")) & F.col("_t_sum").isNotNull(), F.col("_t_sum").cast("double") / (F.col("_t_n") * 100).cast("double"))
+                .otherwise(F.col("_t_avg"))
                 .alias("avg_temperature")
             )
         else:

@@ -6,14 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sensorflow.operators import decode_envelopes, decode_lines, distinct_records, windowed_means
+from sensorflow.operators import decode_envelopes, decode_lines, windowed_means
 from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
-from sensorflow.sources.raw_zone import replay_raw
+from sensorflow.sources.raw_zone import compact_raw, replay_raw, write_partitioned
 from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
 from sensorflow.streaming import latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
-from sensorflow.streaming.queries import prefer_rocksdb_state
 from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -87,11 +86,11 @@ def topic_minute_means(
     return start_metrics(readings_stream(envelopes), checkpoint, print_batches(num_rows), trigger=trigger)
 
 
-def incremental_minute_means(spark: SparkSession, base: str) -> DataFrame:
-    """One scheduled run: consume what arrived since the last run, stop, and
-    write the current means. Here the first run, from an empty checkpoint."""
+def incremental_minute_means(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One scheduled run: consume what arrived since the last run under
+    `root`, stop, and write the current means. Without `root`, a first run."""
     readings = readings_stream(envelope_stream(spark, base))
-    return run_complete_means(spark, readings, run_dir(spark, "incremental_minute_means"))
+    return run_complete_means(spark, readings, root or run_dir(spark, "incremental_minute_means"))
 
 
 def console_snapshot(spark: SparkSession, base: str, num_rows: int = 20) -> DataFrame:
@@ -117,38 +116,34 @@ def file_stream_minute_means(spark: SparkSession, base: str) -> DataFrame:
     return run_complete_means(spark, readings, run_dir(spark, "file_stream_minute_means"))
 
 
-def replay_means_stream(spark: SparkSession, raw_path: str, first=None, last=None) -> DataFrame:
-    """Decoded readings replayed from the raw zone, each broker record once.
+def replay_minute_means(spark: SparkSession, raw_path: str, first=None, last=None) -> DataFrame:
+    """Rebuild one-minute means by replaying the raw zone's dates in [first, last].
 
-    Copies of a record are dropped in the stream; the de-duplication state
-    holds one identity per record seen.
+    Copies of a record share their date, so those dates are compacted first
+    and the stream needs no state to drop copies.
     """
-    prefer_rocksdb_state(spark)
-    landed = replay_raw(spark, raw_path, first, last, stream=True)
-    decoded = decode_envelopes(landed, keep=RECORD_ID, fields=METRIC_FIELDS)
-    return distinct_records(decoded).drop(*RECORD_ID)
-
-
-def replay_minute_means(spark: SparkSession, raw_path: str, first=None, last=None) -> DataFrame:
-    """Rebuild one-minute means by replaying raw-zone folders in [first, last]."""
     pin_utc(spark)
-    readings = replay_means_stream(spark, raw_path, first, last)
-    return run_complete_means(spark, readings, run_dir(spark, "replay_stream_minute_means"))
+    root = run_dir(spark, "replay_stream_minute_means")
+    write_partitioned(compact_raw(replay_raw(spark, raw_path, first, last)), f"{root}/raw", "ingest_date")
+    readings = readings_stream(replay_raw(spark, f"{root}/raw", stream=True))
+    return run_complete_means(spark, readings, root)
 
 
 def upsert_means(spark: SparkSession, readings: DataFrame, root: str, watermark: str | None = None) -> DataFrame:
     """Update-mode one-minute means merged into a serving table under
     `root`, one current row per (window_start, sensor_id)."""
+    schema = StructType([*windowed_means(readings).schema, StructField("window_hour", StringType(), True)])
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("window_hour").parquet(f"{root}/table")
     sink = upsert_batches(f"{root}/table", f"{root}/staging")
     start_metrics(readings, f"{root}/checkpoint", sink, output_mode="update", watermark=watermark).awaitTermination()
-    return spark.read.parquet(f"{root}/table").select(*METRIC_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/table").select(*METRIC_COLUMNS)
 
 
-def metrics_upsert_table(spark: SparkSession, base: str) -> DataFrame:
+def metrics_upsert_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the one-minute means into a serving table, upserting each
-    changed window and sensor."""
+    changed window and sensor; with the `root` of an earlier run, go on from there."""
     readings = readings_stream(envelope_stream(spark, base))
-    return upsert_means(spark, readings, run_dir(spark, "metrics_upsert_table"))
+    return upsert_means(spark, readings, root or run_dir(spark, "metrics_upsert_table"))
 
 
 def stream_update_watermark_metrics(spark: SparkSession, base: str, watermark: str = "10 minutes") -> DataFrame:

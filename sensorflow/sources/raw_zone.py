@@ -108,8 +108,9 @@ def compact_raw(landed: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Write `df` as a new Parquet table under `path`, partitioned by `by`."""
-    df.write.partitionBy(by).parquet(path)
+    """Write `df` as a new Parquet table under `path`, partitioned by `by`:
+    few files for each value, with large values split over tasks."""
+    df.hint("rebalance", by).write.partitionBy(by).parquet(path)
 
 
 __all__ = ["compact_raw", "land_raw", "replay_raw", "with_ingest_date", "write_partitioned"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,10 +42,11 @@ def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataF
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Read table `name` under `base` as a file stream with a fixed schema.
 
-    The stream watches the folder `base` and picks up `name.parquet` and any
-    later file of that name pattern, each file once per checkpoint.
+    The table is one file or a folder of part files; of those, each is read
+    once per checkpoint, also if it is added later.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base)
+    # As a pattern that matches this name alone, the path may be a file too; Spark takes a plain one for a folder.
+    return reader.parquet(re.sub(r"t$", "[t]", table_path(base, name)))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_COLUMNS
 
 
-def starting_offsets_json(topic: str, offsets: Mapping[int, int] | None) -> str:
-    """Kafka `startingOffsets` for the given partitions; -2 means earliest."""
+def starting_offsets_json(topic: str, offsets: Mapping[int, int] | None, partitions: int = 0) -> str:
+    """Kafka `startingOffsets` for a topic of so many `partitions`. The source
+    wants all of them named; those without an offset start at -2, the earliest."""
     if not offsets:
         return "earliest"
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+    return json.dumps({topic: {str(p): int(offsets.get(p, -2)) for p in range(max(partitions, max(offsets) + 1))}})
 
 
 def topic_reader_options(
@@ -31,6 +32,7 @@ def topic_reader_options(
     stream: bool = True,
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    partitions: int = 0,
 ) -> dict[str, str]:
     """Options of the Kafka source for one subscribed topic.
 
@@ -41,7 +43,7 @@ def topic_reader_options(
     if isinstance(starting_offsets, str):
         start = starting_offsets
     else:
-        start = starting_offsets_json(topic, starting_offsets)
+        start = starting_offsets_json(topic, starting_offsets, partitions)
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -65,20 +67,22 @@ def read_topic(
     stream: bool = True,
     min_partitions: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    partitions: int = 0,
 ) -> DataFrame:
     """The topic's records, as a stream or as a batch up to the current end.
 
     Reading splits into at least `min_partitions` tasks, by default the
     cluster's default parallelism. `max_offsets_per_trigger` caps a
     micro-batch, so a backlog is consumed in bounded batches (an
-    available-now run still reads all of it).
+    available-now run still reads all of it). To start from offsets of single
+    partitions, give the topic's number of `partitions` as well.
     """
     if min_partitions is None:
         try:
             min_partitions = spark.sparkContext.defaultParallelism
         except Exception:  # a Spark Connect session has no context; keep the topic's partitions
             min_partitions = None
-    opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions, max_offsets_per_trigger)
+    opts = topic_reader_options(servers, topic, starting_offsets, stream, min_partitions, max_offsets_per_trigger, partitions)
     reader = spark.readStream if stream else spark.read
     return reader.format("kafka").options(**opts).load()
 

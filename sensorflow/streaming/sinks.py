@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -60,9 +61,13 @@ def create_snapshot_table(spark: SparkSession, path: str, schema: StructType) ->
     spark.createDataFrame([], full).write.mode("ignore").partitionBy("batch_id").parquet(path)
 
 
-def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:
+def print_batches(num_rows: int = 20, then: BatchFn | None = None, order_by: Sequence[str] | None = None) -> BatchFn:
     """Print each micro-batch like the console sink, cells untruncated and
-    `num_rows` rows, then pass the batch on to `then`.
+    the first `num_rows` rows by `order_by` (the first column by default),
+    then pass the batch on to `then`.
+
+    Finding the first rows takes a look at every partition, so all of a
+    stateful stream's state is saved, while only those rows reach the driver.
 
     With `then`, the batch is persisted for the two uses, so its plan runs
     once; a lost block is recomputed from the batch.
@@ -74,7 +79,7 @@ def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:
             print("-------------------------------------------")
             print(f"Batch: {batch_id}")
             print("-------------------------------------------")
-            batch.show(num_rows, truncate=False)
+            batch.orderBy(*(order_by or batch.columns[:1])).show(num_rows, truncate=False)
             if then is not None:
                 then(batch, batch_id)
         finally:
@@ -84,6 +89,20 @@ def print_batches(num_rows: int = 20, then: BatchFn | None = None) -> BatchFn:
     return write
 
 
+_STAGED = "batch_id long"
+
+
+def _staged_batch(spark: SparkSession, staged: str) -> int | None:
+    """The batch whose merged hours `staged` holds complete, if any."""
+    try:
+        found = spark.read.schema(_STAGED).parquet(f"{staged}/batch").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return found and found.batch_id
+
+
 def upsert_batches(
     path: str,
     staging: str,
@@ -94,20 +113,32 @@ def upsert_batches(
     one current row per key; a null key value is one key.
 
     The table is partitioned by the UTC hour of `time_col` (`window_hour`).
-    The micro-batch is computed once and written to `staging/batch_id=N`;
-    then only the hours it touches are rewritten: their current rows minus
-    the revised keys, plus the revised rows, staged beside it and swapped in
-    with dynamic partition overwrite. Replaying a batch computes the same
-    partitions again, so no key appears twice. The first batch creates the
-    table.
+    The micro-batch is computed once and written to `staging`; then only the
+    hours it touches are rewritten: their current rows minus the revised keys,
+    plus the revised rows, staged beside it and swapped in with dynamic
+    partition overwrite. A swap that was interrupted may have removed hours, so
+    a batch replayed after that swaps the staged hours in again. Two staging
+    folders take turns. The first batch creates the table.
     """
     keys = list(keys)
     # Per process: whether the table folder exists and whether it holds rows.
     table = {"created": False, "filled": False}
 
+    def swap(merged: DataFrame) -> None:
+        (
+            merged.hint("rebalance", "window_hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("window_hour")
+            .parquet(path)
+        )
+
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        staged = f"{staging}/batch_id={batch_id}"
+        staged = f"{staging}/{batch_id % 2}"
+        if _staged_batch(spark, staged) == batch_id:
+            swap(spark.read.parquet(f"{staged}/merged"))
+            return
         df.withColumn("window_hour", utc_hour(F.col(time_col))).write.mode("overwrite").parquet(f"{staged}/changed")
         changed = spark.read.parquet(f"{staged}/changed")
         if not table["created"]:
@@ -123,17 +154,10 @@ def upsert_batches(
         if table["filled"]:
             cond = [current[k].eqNullSafe(changed[k]) for k in keys]
             kept = current.join(changed.select(*keys), cond, "left_anti")
-            kept.unionByName(changed.select(*kept.columns)).write.mode("overwrite").parquet(f"{staged}/merged")
-            merged = spark.read.parquet(f"{staged}/merged")
-        else:
-            merged = changed
+            changed = kept.unionByName(changed.select(*kept.columns))
+        changed.write.mode("overwrite").parquet(f"{staged}/merged")
+        spark.createDataFrame([(batch_id,)], _STAGED).write.mode("overwrite").parquet(f"{staged}/batch")
         table["filled"] = True
-        (
-            merged.hint("rebalance", "window_hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_hour")
-            .parquet(path)
-        )
+        swap(spark.read.parquet(f"{staged}/merged"))
 
     return write

@@ -13,6 +13,8 @@ from sensorflow.plans.raw_zone import raw_zone_land
 from sensorflow.schema import LANDED_SCHEMA
 from sensorflow.sources.raw_zone import land_raw, replay_raw
 from sensorflow.sources.tables import stream_table
+from sensorflow.streaming import print_batches, start_metrics
+from sensorflow.streaming.sinks import upsert_batches
 from sensorflow.schema import ENVELOPE_SCHEMA
 from tests import brute
 
@@ -29,6 +31,12 @@ ARROW_ENVELOPE = pa.schema(
 )
 
 
+def _part(folder, n):
+    """Path of the table's n-th part file."""
+    os.makedirs(f"{folder}/sensor_envelopes.parquet", exist_ok=True)
+    return f"{folder}/sensor_envelopes.parquet/part-{n:05d}.parquet"
+
+
 def _write_batch(folder, n, rows, first_offset):
     """rows: (sensor_id, time text, temperature, air_quality_index)."""
     recs = []
@@ -45,7 +53,7 @@ def _write_batch(folder, n, rows, first_offset):
                 "timestampType": 0,
             }
         )
-    pq.write_table(pa.Table.from_pylist(recs, ARROW_ENVELOPE), f"{folder}/sensor_envelopes-{n:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(recs, ARROW_ENVELOPE), _part(folder, n))
     return first_offset + len(rows)
 
 
@@ -109,7 +117,7 @@ def test_late_rows_revise_windows_and_stream_equals_batch(spark):
         readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
         result = streams.run_complete_means(spark, readings, root)
     _assert_close(_result(result), LATE_WANT)
-    batch = windowed_means(decode_envelopes(spark.read.parquet(folder), keep=()))
+    batch = windowed_means(decode_envelopes(spark.read.parquet(f"{folder}/sensor_envelopes.parquet"), keep=()))
     _assert_close(_result(batch), LATE_WANT)
 
 
@@ -247,7 +255,7 @@ def test_stream_equals_batch_for_any_split(spark, odd, seed):
     folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
     for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, table.num_rows])):
         part = table.take(order[a:b])
-        pq.write_table(part, f"{folder}/sensor_envelopes-{n:03d}.parquet")
+        pq.write_table(part, _part(folder, n))
         readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
         result = streams.run_complete_means(spark, readings, root)
     _assert_close(_result(result), _result(metrics.sensor_minute_metrics(spark, odd)))
@@ -363,3 +371,48 @@ def test_run_without_input_returns_empty_result(spark):
     result = streams.run_complete_means(spark, readings, root)
     assert result.count() == 0
     assert result.columns == ["window_start", "window_end", "sensor_id", "avg_temperature", "avg_air_quality"]
+
+
+def test_stream_reads_one_file_a_folder_and_nothing_else(spark, odd):
+    live = pq.read_table(f"{odd}/sensor_envelopes.parquet")
+    parts, single = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    half = live.num_rows // 2
+    pq.write_table(live.slice(0, half), _part(parts, 0))
+    pq.write_table(live.slice(half), _part(parts, 1))
+    pq.write_table(live, f"{single}/sensor_envelopes.parquet")
+    for folder in (parts, single):
+        pq.write_table(live, f"{folder}/sensor_envelopes_old.parquet")
+        _assert_close(_result(streams.incremental_minute_means(spark, folder)), _result(metrics.sensor_minute_metrics(spark, odd)))
+
+
+def test_printing_few_rows_keeps_all_state(spark, capsys):
+    folder, checkpoint, seen = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp"), {}
+
+    def keep(df, batch_id):
+        seen[batch_id] = {r.sensor_id: r.avg_temperature for r in df.collect()}
+
+    for n in range(2):
+        docs = [json.dumps({"sensor_id": f"s{i}", "temperature": 20.0 + 2 * n, "timestamp": "17-08-2026 02:16:00"}).encode() for i in range(200)]
+        rows = [{"key": None, "value": v, "topic": "t", "partition": n, "offset": i, "timestamp": dt.datetime(2026, 8, 17, tzinfo=dt.timezone.utc), "timestampType": 0} for i, v in enumerate(docs)]
+        pq.write_table(pa.Table.from_pylist(rows, ARROW_ENVELOPE), _part(folder, n))
+        readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
+        start_metrics(readings, checkpoint, print_batches(2) if n == 0 else keep).awaitTermination()
+    assert seen[max(seen)] == {f"s{i}": 21.0 for i in range(200)}
+
+
+def test_upsert_replays_a_swap_that_was_interrupted(spark):
+    root = tempfile.mkdtemp(dir="/tmp")
+    sink = upsert_batches(f"{root}/table", f"{root}/staging")
+    hour = dt.datetime(2026, 8, 17, 2, tzinfo=dt.timezone.utc)
+    batch = lambda *keys: spark.createDataFrame([(hour, k, float(v)) for k, v in keys], "window_start timestamp, sensor_id string, avg_temperature double")
+    sink(batch(("a", 1), ("b", 2)), 0)
+    sink(batch(("a", 3)), 1)
+    for folder in os.listdir(f"{root}/table"):
+        if folder.startswith("window_hour="):
+            os.rename(f"{root}/table/{folder}", f"{root}/lost")  # as if the job stopped halfway through the swap
+    upsert_batches(f"{root}/table", f"{root}/staging")(batch(("a", 3)), 1)
+    assert sorted((r.sensor_id, r.avg_temperature) for r in spark.read.parquet(f"{root}/table").collect()) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_upsert_of_an_empty_topic(spark):
+    assert streams.metrics_upsert_table(spark, tempfile.mkdtemp(dir="/tmp")).count() == 0

@@ -20,6 +20,7 @@ def test_kafka_reader_options():
     assert topic_reader_options(stream=True)["startingOffsets"] == "earliest"
     assert "endingOffsets" not in topic_reader_options(stream=True)
     assert starting_offsets_json("t", None) == "earliest"
+    assert json.loads(starting_offsets_json("t", {0: 7}, partitions=3)) == {"t": {"0": 7, "1": -2, "2": -2}}
     capped = topic_reader_options(stream=True, min_partitions=64, max_offsets_per_trigger=1000)
     assert capped["minPartitions"] == "64" and capped["maxOffsetsPerTrigger"] == "1000"
     assert "maxOffsetsPerTrigger" not in topic_reader_options(stream=False, max_offsets_per_trigger=1000)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once by the vectorized steps, which need several times as much memory.
 SLICE_BYTES = 4 << 20
+#: The same for word hashes, which need about sixty times as much.
+HASH_BYTES = 1 << 20
 
 
 def free_name(table: DataFrame, name: str) -> str:
@@ -65,7 +67,7 @@ def _powers(n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of the base and of its inverse modulo 2**64, kept for the process."""
     if len(cache.get("up", ())) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+            steps = np.full(max(n, 2 * HASH_BYTES), base, np.uint64)
             steps[0] = 1
             cache[name] = np.cumprod(steps)
     return cache["up"][:n], cache["down"][:n]
@@ -98,7 +100,7 @@ def hashed_words(texts: pa.StringArray, prefixes: tuple[int, ...] = ()) -> Itera
     words, the whole)."""
     texts = pc.utf8_lower(texts)
     data, offsets = utf8(texts)
-    for a, b in row_slices(offsets):
+    for a, b in row_slices(offsets, HASH_BYTES):
         part = data[offsets[a] : offsets[b]]
         # a line break after each text keeps words apart
         rows = offsets[a : b + 1] - offsets[a]

@@ -136,15 +136,18 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: C
     """The rows of `docs` (text, `keep`) with a column `name`, the probability that the
     text is toxic. A null text counts as empty; without a model, all score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored_text = free_name(docs, "scored_text")
-    rows = docs.select(*keep, F.col("text").alias(scored_text))
+    schema = docs.select(*keep).schema.add(name, "double")
+    rows, width, scored_text = docs.select(*keep), len(schema) - 1, "text"
+    if "text" not in rows.columns:
+        scored_text = free_name(docs, "scored_text")
+        rows = docs.select(*keep, F.col("text").alias(scored_text))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = shared.value.score(string_column(batch, scored_text)) if shared.value else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], name])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(scores)], [*batch.schema.names[:width], name])
 
-    return rows.mapInArrow(score, rows.drop(scored_text).schema.add(name, "double"))
+    return rows.mapInArrow(score, schema)
 
 
 def _held_out(doc_id: Column) -> Column:

@@ -2,6 +2,7 @@
 
     python -m sensorflow stream-means --checkpoint s3a://bucket/ck/means
     python -m sensorflow publish-synthetic --rows-per-second 2 --checkpoint ...
+    python -m sensorflow publish-readings --base s3a://bucket/tables
     python -m sensorflow land-raw --path s3a://bucket/raw-data --checkpoint ...
 
 Broker address and topic default to the KAFKA_BOOTSTRAP_SERVERS and
@@ -23,9 +24,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorflow", description="Sensor telemetry jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
 
-    def common(p: argparse.ArgumentParser) -> None:
+    def broker(p: argparse.ArgumentParser) -> None:
         p.add_argument("--servers", default=os.environ.get("KAFKA_BOOTSTRAP_SERVERS", DEFAULT_SERVERS))
         p.add_argument("--topic", default=os.environ.get("KAFKA_TOPIC", DEFAULT_TOPIC))
+
+    def common(p: argparse.ArgumentParser) -> None:
+        broker(p)
         p.add_argument("--checkpoint", required=True, help="shared folder for progress and state")
         p.add_argument("--trigger", default="10 seconds", help="processing-time trigger interval")
 
@@ -41,6 +45,10 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--sensors", type=int, default=5)
     load.add_argument("--seed", type=int, default=0)
 
+    stored = sub.add_parser("publish-readings", help="publish the stored device readings, once")
+    broker(stored)
+    stored.add_argument("--base", required=True, help="folder with the table device_readings")
+
     land = sub.add_parser("land-raw", help="land the topic's raw records into the raw zone")
     common(land)
     land.add_argument("--path", required=True, help="raw-zone folder, partitioned by ingest_date")
@@ -48,10 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace):
-    """Start the job named by `args` and return its streaming query."""
+    """Start the job named by `args` and return its streaming query; a batch
+    job is done on return and gives None."""
     from pyspark.sql import SparkSession
 
     from sensorflow.operators import decode_envelopes, encode_envelopes
+    from sensorflow.plans import topic
     from sensorflow.sources.raw_zone import land_raw
     from sensorflow.sources.synthetic import synthetic_stream
     from sensorflow.sources.topic import read_topic, start_write_topic
@@ -59,6 +69,9 @@ def run(args: argparse.Namespace):
     from sensorflow.workspace import pin_utc
 
     spark = SparkSession.builder.appName(f"sensorflow-{args.command}").getOrCreate()
+    if args.command == "publish-readings":
+        topic.publish_readings(spark, args.base, servers=args.servers, topic=args.topic)
+        return None
     trigger = {"processingTime": args.trigger}
     if args.command == "stream-means":
         pin_utc(spark)
@@ -78,7 +91,8 @@ def run(args: argparse.Namespace):
 
 def main(argv: Sequence[str] | None = None) -> None:
     query = run(build_parser().parse_args(argv))
-    query.awaitTermination()
+    if query is not None:
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -51,7 +51,7 @@ def raw_zone_decode(spark: SparkSession, base: str) -> DataFrame:
     out = f"{run_dir(spark, 'raw_zone_decode')}/readings"
     typed = decode_raw(read_table(spark, base, LANDED, spread=True))
     write_partitioned(typed, out, "event_date")
-    return spark.read.parquet(out).select(*RAW_DECODED_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(out).select(*RAW_DECODED_COLUMNS)
 
 
 def raw_zone_dedupe(spark: SparkSession, base: str) -> DataFrame:
@@ -73,17 +73,23 @@ def backfill_means(landed: DataFrame, live: DataFrame) -> DataFrame:
 
 def point_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Make catalog table `table` an external Parquet table over `path`,
-    replacing an earlier external table of that name. No data is removed:
-    the earlier table's folder stays where it is. A managed table of that
-    name is left alone and reported, since dropping it would delete its data.
+    or turn an earlier external table of that name and columns to it in one
+    step, so readers always find a table. No data is removed: the earlier
+    folder stays where it is. A managed table, or one with other columns, is
+    left alone and reported.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?", table):
         raise ValueError(f"not a table name: {table!r}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType == "MANAGED":
             raise RuntimeError(f"{table} is a managed table; choose another name")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+        if spark.table(table).columns != spark.read.parquet(path).columns:
+            raise RuntimeError(f"{table} has other columns; choose another name")
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
 
 
@@ -98,11 +104,12 @@ def raw_zone_backfill_means(spark: SparkSession, base: str, table: str = BACKFIL
     return point_table(spark, table, path)
 
 
-def raw_zone_land(spark: SparkSession, base: str) -> DataFrame:
-    """Land every record of the topic table, undecoded, into a new raw-zone
-    folder partitioned by ingest_date, and return what was landed."""
+def raw_zone_land(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land every record of the topic table, undecoded, into a raw-zone folder
+    partitioned by ingest_date, and return what was landed. With the `root`
+    of an earlier run, only records that are new since then are landed."""
     pin_utc(spark)
-    root = run_dir(spark, "raw_zone_land")
+    root = root or run_dir(spark, "raw_zone_land")
     raw, checkpoint = f"{root}/raw", f"{root}/checkpoint"
     query = land_raw(stream_table(spark, base, ENVELOPES, ENVELOPE_SCHEMA), raw, checkpoint)
     query.awaitTermination()

@@ -4,7 +4,7 @@ consumed, as a scheduled run would, and returns what its sink holds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from sensorflow.operators import decode_envelopes, decode_lines, windowed_means
 from sensorflow.plans import duckdb_sql as sql
@@ -153,13 +153,15 @@ def stream_update_watermark_metrics(spark: SparkSession, base: str, watermark: s
     return upsert_means(spark, readings, run_dir(spark, "stream_update_watermark_metrics"), watermark=watermark)
 
 
-def typed_readings_write(spark: SparkSession, base: str) -> DataFrame:
+def typed_readings_write(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Decode the topic stream into an append-only typed table partitioned by
-    event_date, each record once; returns the table."""
-    root = run_dir(spark, "typed_readings_write")
+    event_date, each record once; returns the table. With the `root` of an
+    earlier run, records that are new since then are added to its table."""
+    root = root or run_dir(spark, "typed_readings_write")
     decoded = decode_envelopes(envelope_stream(spark, base))
+    schema = StructType([*decoded.schema, StructField("event_date", DateType(), True)])
     start_typed_readings(decoded, f"{root}/readings", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/readings").select(*TYPED_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{root}/readings").select(*TYPED_COLUMNS)
 
 
 # DuckDB statements of the streams' final results: the same as in batch.

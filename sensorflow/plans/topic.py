@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import encode_envelopes
-from sensorflow.schema import DEFAULT_TOPIC_PARTITIONS
+from sensorflow.schema import DEFAULT_TOPIC, DEFAULT_TOPIC_PARTITIONS
 from sensorflow.sources.synthetic import synthetic_stream, synthetic_table
 from sensorflow.sources.tables import read_table
-from sensorflow.sources.topic import records_from_offsets
+from sensorflow.sources.topic import read_topic, records_from_offsets, write_topic
 from sensorflow.sources.topic_folder import publish_to_folder, read_folder_topic, start_publish_to_folder
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -27,26 +27,49 @@ def topic_read_from_offsets(
     return records_from_offsets(read_table(spark, base, ENVELOPES), offsets, topic)
 
 
-def publish_readings(spark: SparkSession, base: str, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+def publish_readings(
+    spark: SparkSession,
+    base: str,
+    partitions: int = DEFAULT_TOPIC_PARTITIONS,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+) -> DataFrame:
     """Encode stored device readings into keyed wire-format envelopes and
     publish them, one record per reading; returns what was published.
 
-    With a broker, `write_topic` does the publishing; here the records go to
-    a new folder topic.
+    The records go to `topic` on the broker at `servers`, or without one to a
+    new folder topic of so many `partitions`.
     """
     pin_utc(spark)
-    path = f"{run_dir(spark, 'publish_readings')}/topic"
     envelopes = encode_envelopes(read_table(spark, base, "device_readings", spread=True))
+    if servers is not None:
+        write_topic(envelopes, servers, topic)
+        return envelopes.select("reading_id", "key", "value")
+    path = f"{run_dir(spark, 'publish_readings')}/topic"
     publish_to_folder(envelopes, path, partitions, keep=("reading_id",))
     return read_folder_topic(spark, path).select("reading_id", "key", "value")
 
 
-def topic_write_envelopes(spark: SparkSession, base: str, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> DataFrame:
+def topic_write_envelopes(
+    spark: SparkSession,
+    base: str,
+    partitions: int = DEFAULT_TOPIC_PARTITIONS,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+) -> DataFrame:
     """Publish the topic table's key and value columns to another topic and
-    read back what landed, with each record's partition."""
+    read back what that holds, with each record's partition.
+
+    That is `topic` on the broker at `servers`, or without one a new folder
+    topic of so many `partitions`.
+    """
     pin_utc(spark)
+    envelopes = read_table(spark, base, ENVELOPES)
+    if servers is not None:
+        write_topic(envelopes, servers, topic)
+        return read_topic(spark, servers, topic, stream=False).select("key", "value", "partition")
     path = f"{run_dir(spark, 'topic_write_envelopes')}/topic"
-    publish_to_folder(read_table(spark, base, ENVELOPES), path, partitions)
+    publish_to_folder(envelopes, path, partitions)
     return read_folder_topic(spark, path).select("key", "value", "partition")
 
 

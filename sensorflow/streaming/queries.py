@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.dates import utc_date
 from sensorflow.operators import windowed_means
+from sensorflow.schema import RECORD_ID
 
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,8 +57,6 @@ def start_metrics(
     """
     spark = readings.sparkSession
     prefer_rocksdb_state(spark)
-    if state_partitions is not None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     src = readings
     if watermark is not None:
         src = src.withWatermark("event_time", watermark)
@@ -69,7 +69,13 @@ def start_metrics(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    try:
+        if state_partitions is not None:
+            spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
+        return writer.start()  # the query takes a copy of the session's settings
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
 
 
 def start_typed_readings(
@@ -77,15 +83,20 @@ def start_typed_readings(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    files_per_date: int = 8,
 ) -> StreamingQuery:
     """Append decoded readings to a Parquet table partitioned by event_date.
 
-    The file sink's metadata log and the checkpoint together write each record
+    A micro-batch writes at most `files_per_date` files for a date, each by a
+    task of its own; raise it where single dates bring very many readings at
+    once. The file sink's metadata log and the checkpoint together write each record
     once across restarts.
     """
     typed = decoded.withColumn("event_date", utc_date(F.col("event_time")))
+    spread = F.pmod(F.xxhash64(*RECORD_ID), F.lit(files_per_date))
     return (
-        typed.writeStream.format("parquet")
+        typed.repartition("event_date", spread)
+        .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", path)
         .option("checkpointLocation", checkpoint)

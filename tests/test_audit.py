@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -63,6 +64,49 @@ def test_key_partition_audit_matches_brute_force(spark, odd):
     }
 
 
+def test_late_arrivals_match_brute_force(spark, odd):
+    want = defaultdict(list)
+    for rec in _records(odd):
+        fields, t = brute.decode(rec["value"])
+        if t is not None:  # the payload's clock is three hours behind UTC
+            taken = t.replace(tzinfo=dt.timezone.utc) + dt.timedelta(hours=3)
+            want[(fields[0], t.date())].append((rec["timestamp"].replace(tzinfo=dt.timezone.utc) - taken).total_seconds())
+    got = {(r.sensor_id, r.event_date): r for r in validation.late_arrival_audit(spark, odd).collect()}
+    assert got.keys() == want.keys()
+    for key, delays in want.items():
+        r = got[key]
+        assert (r.readings, r.late_readings) == (len(delays), sum(d > 300 for d in delays))
+        assert abs(r.max_delay_seconds - max(delays)) < 1e-5
+
+
+def test_retries_match_brute_force(spark, odd):
+    places = defaultdict(list)
+    for rec in _records(odd):
+        if rec["value"]:
+            places[(rec["topic"], rec["key"], rec["value"])].append((rec["partition"], rec["offset"]))
+    want = sorted((len(p), *min(p), *max(p)) for p in places.values() if len(p) > 1)
+    got = validation.producer_retry_audit(spark, odd).collect()
+    assert want and sorted((r.copies, r.first_partition, r.first_offset, r.last_partition, r.last_offset) for r in got) == want
+
+
+def test_daily_summary_matches_brute_force(spark, odd):
+    counts, sensors = defaultdict(lambda: [0] * 5), defaultdict(set)
+    for rec in _records(odd):
+        fields, t = brute.decode(rec["value"])
+        vals = dict(zip(("sensor_id", "temperature", "humidity", "air_quality_index"), fields[:4]))
+        day = rec["timestamp"].date()
+        off = any(vals[n] is not None and not lo <= vals[n] <= hi for n, lo, hi in RANGES)
+        empty = all(f is None for f in fields)
+        for i, yes in enumerate((True, t is not None, t is None and empty, t is None and not empty, t is not None and off)):
+            counts[day][i] += yes
+        if t is not None and fields[0] is not None:
+            sensors[day].add(fields[0])
+    got = validation.sensor_fleet_daily_summary(spark, odd).collect()
+    assert {r.arrival_date: ([r.records, r.readings, r.unparseable, r.bad_time, r.out_of_range], r.active_sensors) for r in got} == {
+        day: (n, len(sensors[day])) for day, n in counts.items()
+    }
+
+
 def test_quarantine_split_covers_every_record_once(spark, odd):
     from sensorflow.workspace import run_dir
 

@@ -1,5 +1,6 @@
 import pytest
 
+from sensorflow import cli
 from sensorflow.cli import build_parser
 
 
@@ -21,3 +22,10 @@ def test_plain_defaults(monkeypatch):
 def test_checkpoint_is_required():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["land-raw", "--path", "/raw"])
+
+
+def test_publish_readings_sends_the_stored_readings(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr("sensorflow.plans.topic.publish_readings", lambda spark, base, **to: calls.append((base, to)))
+    cli.main(["publish-readings", "--base", "/tables", "--servers", "kafka:29092", "--topic", "t"])
+    assert calls == [("/tables", {"servers": "kafka:29092", "topic": "t"})]

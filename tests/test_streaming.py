@@ -13,7 +13,7 @@ from sensorflow.plans.raw_zone import raw_zone_land
 from sensorflow.schema import LANDED_SCHEMA
 from sensorflow.sources.raw_zone import land_raw, replay_raw
 from sensorflow.sources.tables import stream_table
-from sensorflow.streaming import print_batches, start_metrics
+from sensorflow.streaming import print_batches, start_metrics, start_typed_readings
 from sensorflow.streaming.sinks import upsert_batches
 from sensorflow.schema import ENVELOPE_SCHEMA
 from tests import brute
@@ -416,3 +416,29 @@ def test_upsert_replays_a_swap_that_was_interrupted(spark):
 
 def test_upsert_of_an_empty_topic(spark):
     assert streams.metrics_upsert_table(spark, tempfile.mkdtemp(dir="/tmp")).count() == 0
+
+
+def test_landing_and_typed_readings_go_on_from_an_earlier_run(spark):
+    folder, landed, typed = (tempfile.mkdtemp(dir="/tmp") for _ in range(3))
+    off = 0
+    for n, rows in enumerate(LATE, start=1):
+        off = _write_batch(folder, n, rows, off)
+        assert raw_zone_land(spark, folder, f"{landed}/run").count() == off
+        assert sorted(r.offset for r in streams.typed_readings_write(spark, folder, f"{typed}/run").collect()) == list(range(off))
+
+
+def test_typed_readings_of_many_tasks_make_few_files(spark, small):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    spark.read.parquet(f"{small}/sensor_envelopes.parquet").repartition(30).write.parquet(f"{folder}/sensor_envelopes.parquet")
+    decoded = decode_envelopes(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA))
+    start_typed_readings(decoded, f"{root}/typed", f"{root}/checkpoint", files_per_date=2).awaitTermination()
+    dates = [d for d in os.listdir(f"{root}/typed") if d.startswith("event_date=")]
+    assert dates and all(len([f for f in os.listdir(f"{root}/typed/{d}") if f.endswith(".parquet")]) <= 2 for d in dates)
+
+
+def test_state_partitions_leave_the_session_as_it_was(spark, small):
+    root, before = tempfile.mkdtemp(dir="/tmp"), spark.conf.get("spark.sql.shuffle.partitions")
+    readings = streams.readings_stream(streams.envelope_stream(spark, small))
+    start_metrics(readings, root, lambda df, batch_id: df.count(), state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert {d for d in os.listdir(f"{root}/state/0") if d.isdigit()} == {"0", "1", "2"}

@@ -3,6 +3,7 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql.readwriter import DataFrameWriter
 
 from sensorflow.operators import decode_envelopes
 from sensorflow.plans import topic
@@ -71,6 +72,21 @@ def test_publish_readings_one_record_per_reading(spark, odd):
         assert doc.get("sensor_id") == s["sensor_id"]
 
 
+def test_publishing_to_a_broker(spark, odd, monkeypatch):
+    """No broker is reached: what would be sent is caught at the writer."""
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **options: sent.append((options, self._df.columns, self._df.count())) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: None)
+    got = topic.publish_readings(spark, odd, servers="kafka:29092", topic="readings")
+    options = {"kafka.bootstrap.servers": "kafka:29092", "topic": "readings", "kafka.acks": "all"}
+    assert sent == [(options, ["key", "value"], pq.read_metadata(f"{odd}/device_readings.parquet").num_rows)]
+    assert got.columns == ["reading_id", "key", "value"]
+    back = spark.createDataFrame([(b"k", b"v", 2, 5)], "key binary, value binary, partition int, offset long")
+    monkeypatch.setattr(topic, "read_topic", lambda spark, servers, name, stream: back if (servers, name, stream) == ("kafka:29092", "copy", False) else None)
+    assert topic.topic_write_envelopes(spark, odd, servers="kafka:29092", topic="copy").collect() == [(b"k", b"v", 2)]
+    assert sent[1][0]["topic"] == "copy"
+
+
 def test_folder_topic_round_trip_decodes(spark):
     path = tempfile.mkdtemp(dir="/tmp") + "/topic"
     readings = synthetic_table(spark, 200, seed=7, sensors=4)

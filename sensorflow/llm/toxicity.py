@@ -23,6 +23,8 @@ BUCKETS = 1 << 22
 PREFIXES = (4, 5, 6)
 #: About so many labelled documents are learned from.
 FIT_ROWS = 20_000
+#: Documents whose gradients are worked out at once.
+FIT_BLOCK = 1_000
 #: The terms that tell most about the label; any other counts for nothing.
 TERMS = 2_048
 FACTORS = 8
@@ -55,19 +57,25 @@ class FactorizationMachine:
         return self.bias + sum_runs(self.weights[features], starts) + 0.5 * (sums**2 - sum_runs(v**2, starts)).sum(axis=1), sums
 
     def fit(self, features: np.ndarray, starts: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
-        """Minimize the logistic loss by Adam over all documents in each step."""
-        row, n = np.repeat(np.arange(len(labels)), np.diff(starts)), len(self.terms)
+        """Minimize the logistic loss by Adam over all documents in each step, in blocks that keep memory small."""
+        n = len(self.terms)
         share = labels.mean()
         self.bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
         params = [self.weights, self.vectors]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
         for step in range(1, steps + 1):
-            odds, sums = self.log_odds(features, starts)
-            error = (1 / (1 + np.exp(-odds)) - labels) / len(labels)
-            self.bias -= rate * error.sum() * 10
-            each, v = error[row], self.vectors[features]
-            pull = each[:, None] * (sums[row] - v)
-            grads = [np.bincount(features, each, n), np.stack([np.bincount(features, pull[:, k], n) for k in range(FACTORS)], axis=1)]
+            slope, grads = 0.0, [np.zeros_like(p) for p in params]
+            for a in range(0, len(labels), FIT_BLOCK):
+                places = starts[a : a + FIT_BLOCK + 1]
+                known, row = features[places[0] : places[-1]], np.repeat(np.arange(len(places) - 1), np.diff(places))
+                odds, sums = self.log_odds(known, places - places[0])
+                error = (1 / (1 + np.exp(-odds)) - labels[a : a + FIT_BLOCK]) / len(labels)
+                each = error[row]
+                pull = each[:, None] * (sums[row] - self.vectors[known])
+                slope += error.sum()
+                grads[0] += np.bincount(known, each, n)
+                grads[1] += np.stack([np.bincount(known, pull[:, k], n) for k in range(FACTORS)], axis=1)
+            self.bias -= rate * slope * 10
             for p, g, (first, second) in zip(params, grads, moments):
                 g += decay * p
                 first += 0.1 * (g - first)

@@ -95,6 +95,31 @@ def repeated_payloads(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(readings: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per stored reading: how often the producer handed it over, how
+    often the broker confirmed it, and the time from the first hand-over to
+    the first confirmation in microseconds (negative where clocks disagree).
+
+    No deliveries means that the topic lacks the reading. Attempts that name no
+    stored reading are left out. They combine map-side before the one join.
+    """
+    handed = attempts.where(F.col("reading_id").isNotNull()).groupBy("reading_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count("acked_at").alias("deliveries"),
+        F.min("handed_at").alias("first_handed_at"),
+        F.min("acked_at").alias("delivered_at"),
+    )
+    return readings.select("reading_id", "sensor_id").join(handed, "reading_id", "left").select(
+        "reading_id",
+        "sensor_id",
+        F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+        F.coalesce("deliveries", F.lit(0).cast("long")).alias("deliveries"),
+        "first_handed_at",
+        "delivered_at",
+        (F.unix_micros("delivered_at") - F.unix_micros("first_handed_at")).alias("latency_us"),
+    )
+
+
 def silent_spans(readings: DataFrame, width_seconds: int = 60, key: str = "sensor_id", time_col: str = "event_time") -> DataFrame:
     """Per key, each run of consecutive epoch-aligned windows of
     `width_seconds` that hold no reading, between the key's first and last

@@ -1,6 +1,6 @@
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
@@ -79,6 +79,21 @@ def test_late_arrivals_match_brute_force(spark, odd):
         assert abs(r.max_delay_seconds - max(delays)) < 1e-5
 
 
+def test_deliveries_match_brute_force(spark, odd):
+    attempts = defaultdict(list)
+    for a in pq.read_table(f"{odd}/publish_attempts.parquet").to_pylist():
+        attempts[a["reading_id"]].append(a)
+    want = []
+    for r in pq.read_table(f"{odd}/device_readings.parquet").to_pylist():
+        mine = attempts[r["reading_id"]] if r["reading_id"] is not None else []
+        handed, acked = ([a[c].replace(tzinfo=None) for a in mine if a[c] is not None] for c in ("handed_at", "acked_at"))
+        first, done = min(handed, default=None), min(acked, default=None)
+        latency = (done - first) // dt.timedelta(microseconds=1) if first and done else None
+        want.append((r["reading_id"], r["sensor_id"], len(mine), len(acked), first, done, latency))
+    got = validation.publish_delivery_audit(spark, odd).collect()
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
 def test_retries_match_brute_force(spark, odd):
     places = defaultdict(list)
     for rec in _records(odd):

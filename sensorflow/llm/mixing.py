@@ -35,38 +35,50 @@ def combination(docs: DataFrame) -> list[Column]:
     return [F.coalesce(F.col("source").cast("string"), F.lit("unknown")), F.coalesce(F.col("lang").cast("string"), F.lit("unknown")), topic_of(F.col("text"))]
 
 
-def tempered_targets(cells: DataFrame, dimension: str, share: float, temper: float) -> DataFrame:
-    """Target tokens of each value of `dimension`: `share` of all, in proportion
-    to the power `temper` of what there is, but no more than that."""
-    sums = cells.groupBy(F.lit(dimension).alias("dimension"), F.col(dimension).alias("value")).agg(F.sum("tokens").alias("there"))
-    level = 1.0
-    for _ in range(20):  # raise the level until the values that have enough make up for the others
-        target = F.least("there", level * F.pow("there", F.lit(temper)))
-        found = sums.agg(F.sum(target).alias("target"), (share * F.sum("there")).alias("wanted")).first()
-        if not found.wanted or abs(found.target - found.wanted) <= TOLERANCE / 5 * found.wanted:
+def by_value(cells: DataFrame, **amounts: str) -> DataFrame:
+    """Each cell once for each of its three values: dimension, value and the
+    named `amounts`, columns of the cell in whose names {} stands for the dimension."""
+    rows = (F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), *(F.col(c.format(d)).alias(name) for name, c in amounts.items())) for d in DIMENSIONS)
+    return cells.select(F.inline(F.array(*rows)))
+
+
+def with_targets(cells: DataFrame, share: float, temper: float) -> DataFrame:
+    """`cells` with source_target, lang_target and topic_target, the tokens to keep of each value.
+
+    A dimension's targets add up to `share` of all tokens. They are in
+    proportion to the power `temper` of what there is, but no more than that.
+    """
+    sums = by_value(cells, tokens="tokens").groupBy("dimension", "value").agg(F.sum("tokens").alias("there"))
+    weight, levels = F.pow("there", F.lit(temper)), dict.fromkeys(DIMENSIONS, 0.0)
+    while True:  # what the values that are kept whole leave open raises the level of the others
+        target = F.coalesce(*(F.when(F.col("dimension") == d, level * weight) for d, level in levels.items()))
+        whole = target >= F.col("there")
+        found = sums.groupBy("dimension").agg((share * F.sum("there") - F.sum(F.when(whole, F.col("there")).otherwise(0.0))).alias("open"), F.sum(F.when(whole, 0.0).otherwise(weight)).alias("weight")).collect()
+        raised = {r.dimension: r.open / r.weight for r in found if r.weight and r.open > levels[r.dimension] * r.weight * (1 + 1e-9)}
+        if not raised:
             break
-        level *= found.wanted / found.target
-    return sums.select("dimension", "value", target.alias("target"))
+        levels |= raised
+    for d in DIMENSIONS:
+        cells = cells.join(sums.where(F.col("dimension") == d).select(F.col("value").alias(d), F.least("there", target).alias(f"{d}_target")), d)
+    return cells
 
 
-def rake(cells: DataFrame, targets: DataFrame, share: float, path: str) -> DataFrame:
-    """`cells` (source, lang, topic, tokens) with `kept`, the tokens to keep, so
-    that the sums of each value meet its `target` (dimension, value, target).
+def rake(cells: DataFrame, share: float, path: str) -> DataFrame:
+    """`cells` (source, lang, topic, tokens and the three targets) with `kept`,
+    the tokens to keep, so that the sums of each value meet its target.
 
     The table is written under `path` after each round.
     """
     spark = cells.sparkSession
     kept = cells.withColumn("kept", F.col("tokens") * share)
     for turn in range(ROUNDS):
-        for dimension in DIMENSIONS:
-            sums = kept.groupBy(F.col(dimension).alias("value")).agg(F.sum("kept").alias("sum"))
-            scales = targets.where(F.col("dimension") == dimension).join(sums, "value").select(F.col("value").alias(dimension), F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).otherwise(0.0).alias("scale"))
-            kept = kept.join(scales, dimension).withColumn("kept", F.least("tokens", F.col("kept") * F.col("scale"))).drop("scale")
+        for d in DIMENSIONS:
+            scales = kept.groupBy(d).agg(F.when(F.sum("kept") > 0, F.max(f"{d}_target") / F.sum("kept")).otherwise(0.0).alias("scale"))
+            kept = kept.join(scales, d).withColumn("kept", F.least("tokens", F.col("kept") * F.col("scale"))).drop("scale")
         kept.write.parquet(f"{path}/{turn}")
         kept = spark.read.schema(kept.schema).parquet(f"{path}/{turn}")
-        values = kept.select("kept", F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DIMENSIONS))).alias("of"))
-        off = values.groupBy("of.dimension", "of.value").agg(F.sum("kept").alias("sum")).join(targets, ["dimension", "value"])
-        found = off.agg(F.max(F.abs(F.col("sum") - F.col("target"))).alias("off"), F.sum("sum").alias("all")).first()
+        sums = by_value(kept, kept="kept", target="{}_target").groupBy("dimension", "value").agg(F.sum("kept").alias("sum"), F.max("target").alias("target"))
+        found = sums.agg(F.max(F.abs(F.col("sum") - F.col("target"))).alias("off"), F.sum("sum").alias("all")).first()
         if not found.all or found.off <= TOLERANCE * found.all / len(DIMENSIONS):
             break
     return kept
@@ -85,10 +97,11 @@ def sampling_rates(docs: DataFrame, path: str, share: float = SHARE, temper: flo
     rows = spark.read.schema(rows.schema).parquet(f"{path}/rows")
     rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{path}/cells")
     cells = spark.read.schema("source string, lang string, topic string, tokens double").parquet(f"{path}/cells")
-    source, lang, topic = (tempered_targets(cells, d, share, temper) for d in DIMENSIONS)
-    source.unionByName(lang).unionByName(topic).write.parquet(f"{path}/targets")
-    targets = spark.read.schema(source.schema).parquet(f"{path}/targets")
-    kept = rake(cells, targets, share, f"{path}/raked")
+    with_targets(cells, share, temper).write.parquet(f"{path}/targets")
+    schema = cells.schema
+    for d in DIMENSIONS:
+        schema = schema.add(f"{d}_target", "double")
+    kept = rake(spark.read.schema(schema).parquet(f"{path}/targets"), share, f"{path}/raked")
     return rows, kept.select(*DIMENSIONS, F.when(F.col("tokens") > 0, F.col("kept") / F.col("tokens")).otherwise(0.0).alias("probability"))
 
 

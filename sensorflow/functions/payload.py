@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from sensorflow.schema import READING_SCHEMA
 
@@ -31,5 +31,7 @@ def parse_payload(text: Column, schema: StructType = READING_SCHEMA) -> Column:
     non-object text, and text that goes on after the object, gives all fields
     null (or a null struct).
     """
-    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)  # the parser ignores what follows the object
-    return F.from_json(whole, schema, {"allowSingleQuotes": "false"})
+    # The parser ignores what follows a value. In a list before an empty object, anything more breaks the list or its length.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda values: F.size(values) == 2)  # names the parse once, so it runs once
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))

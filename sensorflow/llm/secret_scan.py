@@ -6,9 +6,10 @@ encoding goes through a battery of randomness tests for the encoding it seems
 to be in: chi-squared for an even use of the alphabet, the number of runs above
 and below its middle, and the correlation of neighbours. How far a string may
 stray and still count as random is set for each encoding and length by its
-false discoveries: beside each string stands a decoy, ordinary letters from
+false discoveries: beside each string stand decoys, ordinary letters from
 nearby in the same alphabet and of the same length, and the limit is the
-highest at which decoys make up at most a given share of what passes.
+highest at which decoys make up at most a given share of what passes. There are
+so many decoys for each string that a single one in a whole corpus can pass.
 """
 
 from __future__ import annotations
@@ -33,6 +34,20 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 MIN_RANDOM = 16
 FALSE_DISCOVERIES = 0.02
+#: Decoys for each string; more than 1 / FALSE_DISCOVERIES, or a lone string could never pass.
+DECOYS = 64
+#: The longest decoy. Longer ordinary text strays even further from random.
+DECOY_LENGTH = 1_024
+#: Ordinary letters for decoys where the texts have few of their own.
+_PROSE = re.sub(
+    rb"[^A-Za-z]",
+    b"",
+    b"When the evening train came over the bridge, most of the people in the village had already closed their shops and gone home. "
+    b"Only the baker still stood at his door, talking with a neighbour about the price of flour and the long dry summer. "
+    b"Nobody knew how much water was left in the well behind the church, but everyone agreed that it would have to last until autumn. "
+    b"A young woman stepped down from the last carriage, looked at the empty square and asked for the way to the old school. "
+    b"He pointed up the hill, wished her a good night and wondered, as he swept the floor, what kind of work could bring anyone here.",
+)
 #: Steps of the batteries' statistic, of which the last holds all that are further from random.
 BINS, BIN_WIDTH = 80, 0.5
 
@@ -73,30 +88,37 @@ def _strays(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return np.maximum(uneven, 0) ** 2 + runs**2 + serial**2
 
 
-def random_candidates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def random_candidates(data: np.ndarray, decoys: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of encoded characters in UTF-8 `data`: starts, ends, their class of
-    encoding and length, and how far they and their decoys stray from random."""
+    encoding and length, how far they stray from random, and how far each of
+    their `decoys` does, one row for every turn."""
     groups = _GROUP[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[0], groups != 0, [0]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     long = ends - starts >= MIN_RANDOM
     starts, ends = starts[long], ends[long]
     if not len(starts):
-        return starts, ends, starts, np.zeros(0), np.zeros(0)
+        return starts, ends, starts, np.zeros(0), np.zeros((decoys, 0))
     n = ends - starts
     first = np.concatenate([[0], np.cumsum(n)])
     inside = np.repeat(starts - first[:-1], n) + np.arange(first[-1])
     has = np.bitwise_or.reduceat(groups[inside], first[:-1])
     encoding = np.argmax([(has & ~np.uint8(mask)) == 0 for mask, _ in _ENCODINGS], axis=0)
-    ordinary = (groups & 0b0111100) != 0
-    ordinary[inside] = False
-    letters = data[ordinary]
-    if not len(letters):
-        letters = np.frombuffer(b"e", np.uint8)
-    near = np.repeat(np.searchsorted(np.flatnonzero(ordinary), starts) - first[:-1], n) + np.arange(first[-1])
-    each = np.repeat(encoding, n)
-    strays = [_strays(_CODE[each, chars], first, _SIZES[encoding]) for chars in (data[inside], letters[near % len(letters)])]
-    return starts, ends, encoding * 16 + np.minimum(np.log2(n / MIN_RANDOM), 15).astype(np.int64), *strays
+    kind = encoding * 16 + np.minimum(np.log2(n / MIN_RANDOM), 15).astype(np.int64)
+    strays = _strays(_CODE[np.repeat(encoding, n), data[inside]], first, _SIZES[encoding])
+    strays_of_decoys = np.zeros((decoys, len(n)))
+    if decoys:
+        ordinary = (groups & 0b0111100) != 0
+        ordinary[inside] = False
+        letters, near = data[ordinary], np.searchsorted(np.flatnonzero(ordinary), starts)
+        if len(letters) < len(_PROSE):
+            letters = np.concatenate([letters, np.frombuffer(_PROSE, np.uint8)])
+        n = np.minimum(n, DECOY_LENGTH)
+        first = np.concatenate([[0], np.cumsum(n)])
+        each, place = np.repeat(encoding, n), np.arange(first[-1]) - np.repeat(first[:-1], n)
+        for turn in range(decoys):
+            strays_of_decoys[turn] = _strays(_CODE[each, letters[(np.repeat(near + turn * n, n) + place) % len(letters)]], first, _SIZES[encoding])
+    return starts, ends, kind, strays, strays_of_decoys
 
 
 def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> np.ndarray:
@@ -109,9 +131,9 @@ def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
             data, offsets = utf8(string_column(batch, "text"))
             for a, b in row_slices(offsets):
                 rows = offsets[a : b + 1] - offsets[a]
-                _, _, kind, *strays = random_candidates(np.insert(data[offsets[a] : offsets[b]], rows[1:], 10))
+                _, _, kind, *strays = random_candidates(np.insert(data[offsets[a] : offsets[b]], rows[1:], 10), DECOYS)
                 for k, s in enumerate(strays):
-                    sums[k] += np.bincount(kind * BINS + np.minimum(s / BIN_WIDTH, BINS - 1).astype(np.int64), minlength=classes * BINS)
+                    sums[k] += np.bincount((kind * BINS + np.minimum(s / BIN_WIDTH, BINS - 1).astype(np.int64)).ravel(), minlength=classes * BINS)
         at = np.flatnonzero(sums.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0, at]), pa.array(sums[1, at])], ["bin", "strings", "decoys"])
 
@@ -120,7 +142,7 @@ def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     for at, strings, decoys in found:  # at most classes x bins rows
         sums[:, at] = strings, decoys
     strings, decoys = np.cumsum(sums.reshape(2, classes, BINS)[:, :, :-1], axis=2)
-    fine = (decoys + 1 <= false_discoveries * strings).astype(int)
+    fine = (decoys + 1 <= false_discoveries * DECOYS * strings).astype(int)
     return np.where(fine.any(axis=1), BINS - 1 - np.argmax(fine[:, ::-1], axis=1), 0) * BIN_WIDTH
 
 

@@ -97,6 +97,16 @@ def test_secrets(spark, prose, docs, no_docs):
     assert secret_scan.random_limits(no_docs).max() == 0
 
 
+def test_a_lone_random_secret_is_found(spark, prose):
+    """The key is made up."""
+    key = "q7Zk+R2mXw9/TbV4hNc8LsYd0GfJ3uPaE6oHi5KxQ1Wv"
+    table = spark.createDataFrame([(i, prose(i, 50) + f" {key} " * (i == 7) + prose(i, 50)) for i in range(20)], "doc_id long, text string")
+    found = secret_scan.find_secrets(table, secret_scan.random_limits(table)).where("n_random > 0").collect()
+    start = len(prose(7, 50)) + 1
+    assert [(r.doc_id, r.spans) for r in found] == [(7, f"random:{start}:{start + 44}")]
+    assert not secret_scan.without_secrets(table).where(F.col("text").contains(key)).count()
+
+
 def test_mixture_meets_its_targets(spark, prose, docs, no_docs, folder):
     table = spark.createDataFrame([(i, prose(i, 40), "en" if i % 4 else "fr", "big" if i % 3 else "small") for i in range(3_000)], "doc_id long, text string, lang string, source string")
     _, rates = mixing.sampling_rates(table, folder)

@@ -3,7 +3,8 @@
 Iterative proportional fitting rakes the tokens of every combination of the
 three: each step scales them so that one marginal meets its targets, in turn,
 until all do. No combination can give more than it has. A document's chance to
-be sampled is the raked share of its combination's tokens.
+be sampled is the raked share of its combination's tokens. Targets that no
+sample can meet together are logged and listed in a table.
 
 Everything is DataFrame operations: the corpus is aggregated once, and the
 raking runs on the table of combinations.
@@ -11,8 +12,11 @@ raking runs on the table of combinations.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sensorflow.llm.texts import free_name
 from sensorflow.sources.tables import read_table
@@ -21,8 +25,12 @@ from sensorflow.workspace import run_dir
 DIMENSIONS = ("source", "lang", "topic")
 #: Tokens to keep, and how far the marginals move towards equal weights: 1 leaves them as they are, 0 makes them equal.
 SHARE, TEMPER = 0.7, 0.7
-#: Raking ends when no marginal is off by more than this share of all tokens, or after so many rounds.
-TOLERANCE, ROUNDS = 0.005, 20
+#: A value's target is met if what is kept is off by no more than this share of it.
+TOLERANCE = 0.002
+#: Rounds of raking in one job, and the most jobs.
+ROUNDS, JOBS = 4, 25
+
+log = logging.getLogger(__name__)
 
 
 def topic_of(text: Column) -> Column:
@@ -63,24 +71,52 @@ def with_targets(cells: DataFrame, share: float, temper: float) -> DataFrame:
     return cells
 
 
+def meet_targets(cells: DataFrame, dimension: str) -> DataFrame:
+    """`cells` with `wish` scaled so that least(tokens, wish) adds up to the target of each value of `dimension`.
+
+    If the cells that wish for most of their tokens give all they have, the
+    others need a certain scale. The right number of such cells is the one
+    that needs the highest.
+    """
+    value = Window.partitionBy(dimension)
+    others = value.orderBy(F.try_divide("wish", "tokens"), *DIMENSIONS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.sum("tokens").over(value) - F.sum("tokens").over(others)
+    needed = cells.withColumn("scale", F.try_divide(F.col(f"{dimension}_target") - whole, F.sum("wish").over(others)))
+    return needed.withColumn("wish", F.col("wish") * F.coalesce(F.max("scale").over(value), F.lit(0.0))).drop("scale")
+
+
+def missed_targets(kept: DataFrame) -> DataFrame:
+    """The values whose target `kept` does not meet: dimension, value, target, kept, off (as a share of the target)."""
+    sums = by_value(kept, kept="kept", target="{}_target").groupBy("dimension", "value").agg(F.max("target").alias("target"), F.sum("kept").alias("kept"))
+    return sums.withColumn("off", F.try_divide(F.abs(F.col("kept") - F.col("target")), F.col("target"))).where(F.col("off") > TOLERANCE)
+
+
 def rake(cells: DataFrame, share: float, path: str) -> DataFrame:
     """`cells` (source, lang, topic, tokens and the three targets) with `kept`,
     the tokens to keep, so that the sums of each value meet its target.
 
-    The table is written under `path` after each round.
+    The table is written under `path` after every few rounds. If they end with
+    targets missed, those are logged and written to `path`/missed.
     """
     spark = cells.sparkSession
-    kept = cells.withColumn("kept", F.col("tokens") * share)
-    for turn in range(ROUNDS):
-        for d in DIMENSIONS:
-            scales = kept.groupBy(d).agg(F.when(F.sum("kept") > 0, F.max(f"{d}_target") / F.sum("kept")).otherwise(0.0).alias("scale"))
-            kept = kept.join(scales, d).withColumn("kept", F.least("tokens", F.col("kept") * F.col("scale"))).drop("scale")
-        kept.write.parquet(f"{path}/{turn}")
-        kept = spark.read.schema(kept.schema).parquet(f"{path}/{turn}")
-        sums = by_value(kept, kept="kept", target="{}_target").groupBy("dimension", "value").agg(F.sum("kept").alias("sum"), F.max("target").alias("target"))
-        found = sums.agg(F.max(F.abs(F.col("sum") - F.col("target"))).alias("off"), F.sum("sum").alias("all")).first()
-        if not found.all or found.off <= TOLERANCE * found.all / len(DIMENSIONS):
+    raked, before = cells.withColumn("wish", F.col("tokens") * share), None
+    for job in range(JOBS):
+        for _ in range(ROUNDS):
+            for d in DIMENSIONS:
+                raked = meet_targets(raked, d)
+        raked.write.parquet(f"{path}/{job}")
+        raked = spark.read.schema(raked.schema).parquet(f"{path}/{job}")
+        kept = raked.withColumn("kept", F.least("tokens", "wish")).drop("wish")
+        off = missed_targets(kept).agg(F.max("off")).first()[0]
+        if off is None:
+            return kept
+        if before is not None and abs(off - before) <= 1e-3 * before:  # further rounds change nothing
             break
+        before = off
+    missed_targets(kept).write.parquet(f"{path}/missed")
+    missed = spark.read.parquet(f"{path}/missed")
+    worst = missed.orderBy(F.desc("off"), "dimension", "value").limit(10).collect()
+    log.warning("%d mixing targets cannot be met together; furthest off: %s", missed.count(), ", ".join(f"{r.dimension} {r.value} keeps {r.kept:.0f} tokens of {r.target:.0f}" for r in worst))
     return kept
 
 
@@ -88,7 +124,8 @@ def sampling_rates(docs: DataFrame, path: str, share: float = SHARE, temper: flo
     """Two tables: each document's doc_id, source, lang, topic, tokens (words)
     and draw, a fixed random number from 0 to 1; and each combination's
     probability. Nulls count as `unknown`; a combination without tokens has
-    probability 0. `path` is a new shared folder."""
+    probability 0. `path` is a new shared folder; targets that cannot be met are
+in its raked/missed."""
     spark = docs.sparkSession
     named = [c.alias(n) for c, n in zip(combination(docs), DIMENSIONS)]
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("double").alias("tokens")

@@ -120,3 +120,24 @@ def test_mixture_meets_its_targets(spark, prose, docs, no_docs, folder):
     kept = mixing.sample_mixture(docs, folder + "-odd")
     assert kept.columns == docs.columns and kept.count() <= docs.count()
     assert mixing.sample_mixture(no_docs, folder + "-none").count() == 0
+
+
+def test_small_values_meet_their_own_targets(spark, folder):
+    """Beside a source with nearly all tokens, ten have some 0.1 % each and other languages."""
+    cells = [("hot", "en", "prose", 900_000.0), ("hot", "fr", "prose", 90_000.0), ("hot", "en", "legal", 9_000.0)]
+    cells += [(f"small{i}", lang, topic, 100.0 * (i + 1) * n) for i in range(10) for lang, topic, n in (("en", "prose", 1), ("fr", "prose", 5), ("fr", "legal", 2))]
+    table = mixing.with_targets(spark.createDataFrame(cells, "source string, lang string, topic string, tokens double"), 0.7, 0.7)
+    table.write.parquet(folder)
+    kept = mixing.rake(spark.read.parquet(folder), 0.7, folder + "-raked").collect()
+    assert len(kept) == len(cells) and all(0 <= r.kept <= r.tokens for r in kept)
+    for d in mixing.DIMENSIONS:
+        for value, target in {(r[d], r[f"{d}_target"]) for r in kept}:
+            assert sum(r.kept for r in kept if r[d] == value) == pytest.approx(target, rel=0.002)
+
+
+def test_targets_that_contradict_each_other_are_reported(spark, folder, caplog):
+    cells = [("a", "en", "prose", 100.0, 90.0, 50.0, 100.0), ("b", "fr", "prose", 100.0, 10.0, 50.0, 100.0)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens double, source_target double, lang_target double, topic_target double")
+    assert mixing.rake(table, 0.5, folder).count() == 2
+    assert "mixing targets cannot be met together" in caplog.text
+    assert {r.dimension for r in spark.read.parquet(f"{folder}/missed").collect()} & {"source", "lang"}

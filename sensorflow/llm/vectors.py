@@ -22,15 +22,16 @@ QUERY_STEP = 1_024
 
 
 def usable_vectors(table: DataFrame, component: Callable[[Column], Column]) -> DataFrame:
-    """One row an id of `table` (vec_id, embedding): vec_id, vector (the
-    components as `component` turns them).
+    """The rows of `table` (vec_id, embedding): vec_id, vector (the components
+    as `component` turns them).
 
     Rows without id or vector, or with a null or non-finite component, take no
-    part. Of different vectors under one id the smallest counts.
+    part. Rows equal in both count once; different vectors under one id are
+    vectors of their own.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vector = F.transform("embedding", lambda x: component(x.cast("double")))
-    return table.where("vec_id is not null and embedding is not null").where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return table.where("vec_id is not null and embedding is not null").where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).distinct()
 
 
 def distinct_vectors(vectors: DataFrame, k: int) -> DataFrame:
@@ -67,6 +68,9 @@ def best_pairs(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) ->
 def search(vectors: DataFrame, is_query: Column, k: int, finder: Callable[[np.ndarray], PairFinder], score_type: str, path: str) -> DataFrame:
     """The k best vectors for each query: query_id, rank from 1, vec_id, score; ties go to the smaller id.
 
+    Different vectors under one id are queries of their own, each with ranks
+    from 1, and can be each other's neighbours.
+
     Every block of queries is sent to all tasks, each of which keeps the best
     of its own vectors; `finder(queries)` makes the part that compares them.
     Results are written under `path`, a new shared folder, block by block.
@@ -75,15 +79,16 @@ def search(vectors: DataFrame, is_query: Column, k: int, finder: Callable[[np.nd
     queries = vectors.where(is_query)
     blocks = -(-queries.count() // QUERY_BLOCK)
     width = widest(vectors)
-    schema = f"query_id long, vec_id long, score {score_type}"
+    schema = f"query_id long, turn long, vec_id long, score {score_type}"
     spark.createDataFrame([], schema).write.parquet(path)
     classes = distinct_vectors(vectors, k)
     for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").toArrow()
+        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id", "vector").toArrow()
         sent = spark.sparkContext.broadcast((part.column("vec_id").to_numpy(), matrix(part.column("vector").combine_chunks(), width)))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, points = sent.value
+            turns = np.arange(len(ids)) - np.searchsorted(ids, ids)  # tells vectors under one id apart
             parts = [(a, finder(points[a : a + QUERY_STEP])) for a in range(0, len(ids), QUERY_STEP)]
             best = np.full((len(ids), k + 1), -np.inf)  # scores of the best vectors so far
             for batch in batches:
@@ -99,11 +104,13 @@ def search(vectors: DataFrame, is_query: Column, k: int, finder: Callable[[np.nd
                     best[a : a + QUERY_STEP] = -np.sort(-np.concatenate([top, new], axis=1), axis=1)[:, : k + 1]
                     named = batch.column(1).take(pa.array(row))
                     times = np.diff(named.offsets.to_numpy())
-                    out = [np.repeat(ids[a + query], times), named.flatten().to_numpy(), np.repeat(score, times)]
-                    other = out[0] != out[1]  # a query is not its own neighbour
-                    yield pa.RecordBatch.from_arrays([pa.array(c[other]) for c in out[:2]] + [pa.array(out[2][other]).cast(pa.int64() if score_type == "long" else pa.float64())], ["query_id", "vec_id", "score"])
+                    out = [np.repeat(x, times) for x in (ids[a + query], turns[a + query], score)]
+                    out.insert(2, named.flatten().to_numpy())
+                    same = (points[a + query] == rows[row]).all(axis=1)
+                    other = (out[0] != out[2]) | ~np.repeat(same, times)  # a query is not its own neighbour
+                    yield pa.RecordBatch.from_arrays([pa.array(c[other]) for c in out[:3]] + [pa.array(out[3][other]).cast(pa.int64() if score_type == "long" else pa.float64())], ["query_id", "turn", "vec_id", "score"])
 
         classes.mapInArrow(find, schema).write.mode("append").parquet(path)
         sent.destroy()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "turn").orderBy(F.desc("score"), "vec_id"))
     return spark.read.schema(schema).parquet(path).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -64,3 +64,12 @@ def test_few_or_no_vectors(spark, folder):
     assert [r.vec_id for r in nearest_by_cosine(few, F.col("vec_id") == 0, 5, folder + "2").collect()] == [3]
     assert nearest_by_cosine(few.limit(0), F.lit(True), 5, folder + "3").count() == 0
     assert top_inner_products(few.limit(0), F.lit(True), 5, 1, folder + "4").count() == 0
+
+
+def test_different_vectors_under_one_id_all_take_part(spark, folder):
+    rows = [(0, [1.0, 0.0], ""), (0, [0.0, 2.0], ""), (0, [0.0, 2.0], ""), (1, [3.0, 1.0], ""), (1, [1.0, 5.0], ""), (2, [-1.0, -1.0], "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = top_inner_products(table, F.col("vec_id") == 0, 2, 1, folder).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 3), (1, 1, 10), (2, 1, 1), (2, 1, 2)]
+    near = nearest_by_cosine(table, F.col("vec_id") == 0, 4, folder + "2").collect()
+    assert sorted((r["rank"], r.vec_id) for r in near) == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 0), (3, 0), (4, 2), (4, 2)]

@@ -1,11 +1,10 @@
-"""N-gram Jaccard join of documents by a MinHash LSH forest.
+"""N-gram Jaccard join of documents by MinHash LSH banding.
 
 A document is the set of its five-word shingles. Its MinHash signature is cut
-into labels, one for each tree of a forest; a tree holds them as a sorted
-prefix trie, in which similar documents share long prefixes. Matching starts
-from whole labels and shortens the prefix until pairs at the similarity
-threshold share one in some tree with the wished probability. What shares a
-prefix is then verified on the exact sets.
+into labels, one for each of several trees, and documents are grouped by a hash
+of each label's prefix. The prefix has one length for all: the longest that
+pairs at the similarity threshold share in some tree with the wished
+probability. What shares a prefix is then verified on the exact sets.
 
 Documents with equal sets are joined as one. The pairs within a prefix are
 compared where they are, in blocks, and leave it as counts and components

@@ -147,9 +147,9 @@ def whiten(table: DataFrame, path: str, components: int = 4) -> DataFrame:
     rows.select("vector").distinct().write.parquet(path)
     fit = spark.read.schema("vector array<long>").parquet(path)
     n = fit.count()
-    entries = fit.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.sum(F.col("col") * F.col("col"))).orderBy("pos").collect()  # a row a dimension
+    entries = fit.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"), F.var_pop("col")).orderBy("pos").collect()  # a row a dimension
     sums = np.array([s for _, s, _ in entries], np.int64)
-    variance = sum(n * squares - s * s for _, s, squares in entries) / n**2 if n else 0.0
+    variance = sum(v for _, _, v in entries)
     if not variance:
         return spark.createDataFrame([], WHITENED)
     mean = sums / n

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from sensorflow.schema import READING_SCHEMA
 
+# Field that marks the end of a payload while it is parsed.
+_END = "end of payload"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """Binary payload read as UTF-8 text: null stays null, empty stays empty."""
@@ -31,7 +34,16 @@ def parse_payload(text: Column, schema: StructType = READING_SCHEMA) -> Column:
     non-object text, and text that goes on after the object, gives all fields
     null (or a null struct).
     """
-    # The parser ignores what follows a value. In a list before an empty object, anything more breaks the list or its length.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    whole = F.filter(F.array(parsed), lambda values: F.size(values) == 2)  # names the parse once, so it runs once
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    # The parser ignores what follows a value. So the text stands in a list before an object with the text's own hash: where
+    # more follows the payload, or the text itself closes the list, that object is not the second and last one.
+    end = F.xxhash64(text).cast("string")
+    padded = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), end, F.lit('"}]'))
+    wide = ArrayType(StructType([*schema.fields, StructField(_END, StringType())]))
+    parsed = F.from_json(padded, wide, {"allowSingleQuotes": "false"})
+
+    def payload(values: Column) -> Column:
+        whole = (F.size(values) == 2) & (F.get(values, F.lit(1))[_END] == end)
+        first = F.get(values, F.lit(0))
+        return F.when(whole & first.isNotNull(), F.struct(*(first[f.name].alias(f.name) for f in schema.fields)))
+
+    return F.get(F.transform(F.array(parsed), payload), F.lit(0))  # names the parse once, so it runs once

@@ -12,7 +12,7 @@ from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, M
 from sensorflow.sources.raw_zone import compact_raw, replay_raw, write_partitioned
 from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
-from sensorflow.streaming import latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
+from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
 from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -45,7 +45,7 @@ def readings_stream(envelopes: DataFrame) -> DataFrame:
 
 def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_rows: int | None = None) -> DataFrame:
     """Run complete-mode one-minute means until the input is consumed,
-    snapshotting every micro-batch under `root`; returns the newest snapshot.
+    keeping the last results under `root`; returns the newest.
 
     Calling it again with the same `root` continues from the checkpoint: only
     new input is read and the state carries the earlier windows.
@@ -53,7 +53,7 @@ def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_
     snapshots = f"{root}/snapshots"
     schema = windowed_means(readings).schema
     create_snapshot_table(spark, snapshots, schema)
-    sink = snapshot_batches(snapshots)
+    sink = last_snapshots(snapshots)
     if num_rows is not None:
         sink = print_batches(num_rows, then=sink)
     start_metrics(readings, f"{root}/checkpoint", sink).awaitTermination()
@@ -64,7 +64,7 @@ def sensor_stream_minute_means(spark: SparkSession, base: str, num_rows: int | N
     """The topic as a stream from its earliest record: complete-mode
     one-minute means, re-emitted whole after every micro-batch, printed to
     the console untruncated (`num_rows` rows; None prints nothing) and
-    snapshotted; returns the last snapshot."""
+    saved; returns the last result."""
     readings = readings_stream(envelope_stream(spark, base))
     return run_complete_means(spark, readings, run_dir(spark, "sensor_stream_minute_means"), num_rows=num_rows)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions.dates import utc_date
-from sensorflow.schema import ENVELOPE_COLUMNS, LANDED_COLUMNS, LANDED_SCHEMA
+from sensorflow.schema import ENVELOPE_COLUMNS, LANDED_COLUMNS, LANDED_SCHEMA, RECORD_ID
 from sensorflow.operators.records import distinct_records
 
 
@@ -26,16 +26,21 @@ def land_raw(
     arrival_col: str = "timestamp",
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_date: int = 8,
 ) -> StreamingQuery:
     """Start landing a stream of broker records under `path`, undecoded.
 
-    Files are partitioned by ingest_date. The file sink commits each
+    Files are partitioned by ingest_date. A micro-batch writes at most
+    `files_per_date` files for a date, each by a task of its own; raise it where
+    single dates bring very many records at once. The file sink commits each
     micro-batch in its metadata log together with the source offsets in the
     checkpoint, so a restart from the same checkpoint neither repeats nor
     loses records, and readers of `path` see only committed files.
     """
+    spread = F.pmod(F.xxhash64(*RECORD_ID), F.lit(files_per_date))
     writer = (
         with_ingest_date(envelope_stream, arrival_col)
+        .repartition("ingest_date", spread)
         .writeStream.format("parquet")
         .partitionBy("ingest_date")
         .option("path", path)

@@ -22,7 +22,9 @@ def starting_offsets_json(topic: str, offsets: Mapping[int, int] | None, partiti
     wants all of them named; those without an offset start at -2, the earliest."""
     if not offsets:
         return "earliest"
-    return json.dumps({topic: {str(p): int(offsets.get(p, -2)) for p in range(max(partitions, max(offsets) + 1))}})
+    if partitions <= max(offsets):
+        raise ValueError(f"offsets of single partitions need the topic's number of partitions, which is over {max(offsets)}; got {partitions}")
+    return json.dumps({topic: {str(p): int(offsets.get(p, -2)) for p in range(partitions)}})
 
 
 def topic_reader_options(

@@ -1,10 +1,11 @@
 """Structured Streaming: the windowed means kept current as records arrive."""
 
-from sensorflow.streaming.sinks import latest_snapshot, print_batches, snapshot_batches, upsert_batches
+from sensorflow.streaming.sinks import last_snapshots, latest_snapshot, print_batches, snapshot_batches, upsert_batches
 from sensorflow.streaming.queries import TRIGGER_AVAILABLE_NOW, start_console, start_metrics, start_typed_readings
 
 __all__ = [
     "TRIGGER_AVAILABLE_NOW",
+    "last_snapshots",
     "latest_snapshot",
     "print_batches",
     "snapshot_batches",

@@ -7,7 +7,9 @@ replayed after a restart rewrites the same output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -37,21 +39,39 @@ def snapshot_batches(path: str) -> BatchFn:
     return write
 
 
+def last_snapshots(path: str) -> BatchFn:
+    """Write each micro-batch's whole result under `path`, keeping the last two
+    of this run: two folders take turns, so the one before is whole while a new
+    one is written. Earlier runs' last results stay where they are."""
+    run = f"{dt.datetime.now(dt.timezone.utc):run-%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex}"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/run={run}/turn={batch_id % 2}"
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+
+    return write
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The result of the newest micro-batch written by `snapshot_batches`;
-    empty when there is none yet (pass the result `schema` for that case).
+    """The result of the newest micro-batch written by `snapshot_batches` or
+    `last_snapshots`; empty when there is none yet (pass the result `schema`
+    for that case).
 
     The newest batch id comes from the snapshot files' folder names, a
-    listing without a scan; the read then prunes to that one folder.
+    listing without a scan; the read then prunes to that one folder. If two
+    runs wrote the same micro-batch, the later run's counts.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(StructType(schema.fields + [StructField("batch_id", LongType(), True)]))
     snaps = reader.parquet(path)
-    ids = {int(m.group(1)) for f in snaps.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
-    if not ids:
-        return snaps.drop("batch_id")
-    return snaps.where(F.col("batch_id") == F.lit(max(ids))).drop("batch_id")
+    found = [re.search(r"(?:/run=([^/]+)/turn=\d)?/batch_id=(\d+)/", f) for f in snaps.inputFiles()]
+    newest = max(((int(m.group(2)), m.group(1) or "") for m in found if m), default=None)
+    if newest:
+        snaps = snaps.where(F.col("batch_id") == F.lit(newest[0]))
+        if newest[1]:
+            snaps = snaps.where(F.col("run") == F.lit(newest[1]))
+    return snaps.drop("run", "turn", "batch_id")
 
 
 def create_snapshot_table(spark: SparkSession, path: str, schema: StructType) -> None:

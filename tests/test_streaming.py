@@ -13,7 +13,7 @@ from sensorflow.plans.raw_zone import raw_zone_land
 from sensorflow.schema import LANDED_SCHEMA
 from sensorflow.sources.raw_zone import land_raw, replay_raw
 from sensorflow.sources.tables import stream_table
-from sensorflow.streaming import print_batches, start_metrics, start_typed_readings
+from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, start_metrics, start_typed_readings
 from sensorflow.streaming.sinks import upsert_batches
 from sensorflow.schema import ENVELOPE_SCHEMA
 from tests import brute
@@ -427,6 +427,31 @@ def test_landing_and_typed_readings_go_on_from_an_earlier_run(spark):
         assert sorted(r.offset for r in streams.typed_readings_write(spark, folder, f"{typed}/run").collect()) == list(range(off))
 
 
+def test_landing_of_many_tasks_makes_few_files(spark, small):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    spark.read.parquet(f"{small}/sensor_envelopes.parquet").repartition(30).write.parquet(f"{folder}/sensor_envelopes.parquet")
+    land_raw(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA), f"{root}/raw", f"{root}/checkpoint", files_per_date=2).awaitTermination()
+    dates = [d for d in os.listdir(f"{root}/raw") if d.startswith("ingest_date=")]
+    assert dates and all(len([f for f in os.listdir(f"{root}/raw/{d}") if f.endswith(".parquet")]) <= 2 for d in dates)
+
+
+def test_only_the_last_two_results_of_a_run_are_kept(spark):
+    folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    off = 0
+    for run in (0, 1):
+        for n in range(4):
+            off = _write_batch(folder, 4 * run + n, [("a", f"17-08-2026 10:{n:02}:00", float(off), 1)], off)
+        readings = streams.readings_stream(stream_table(spark, folder, "sensor_envelopes", ENVELOPE_SCHEMA, max_files=1))
+        got = streams.run_complete_means(spark, readings, root).collect()
+        assert sorted(r.avg_temperature for r in got) == [n + 2.0 * run for n in range(4)]
+        kept = [files for files in os.walk(f"{root}/snapshots") if "batch_id=" in os.path.basename(files[0])]
+        assert len(kept) == 2 * (run + 1)
+    # The first run's last micro-batch, done again by a later run, counts once.
+    last_snapshots(f"{root}/again")(spark.range(2), 5)
+    last_snapshots(f"{root}/again")(spark.range(3), 5)
+    assert latest_snapshot(spark, f"{root}/again", spark.range(1).schema).count() == 3
+
+
 def test_typed_readings_of_many_tasks_make_few_files(spark, small):
     folder, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
     spark.read.parquet(f"{small}/sensor_envelopes.parquet").repartition(30).write.parquet(f"{folder}/sensor_envelopes.parquet")

@@ -3,6 +3,7 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from sensorflow.operators import decode_envelopes
@@ -13,7 +14,7 @@ from sensorflow.sources.topic_folder import publish_to_folder, read_folder_topic
 
 
 def test_kafka_reader_options():
-    opts = topic_reader_options("broker:29092", "urban_sensors", {1: 40, 0: 7}, stream=False)
+    opts = topic_reader_options("broker:29092", "urban_sensors", {1: 40, 0: 7}, partitions=2, stream=False)
     assert opts["kafka.bootstrap.servers"] == "broker:29092"
     assert opts["subscribe"] == "urban_sensors"
     assert json.loads(opts["startingOffsets"]) == {"urban_sensors": {"0": 7, "1": 40}}
@@ -22,6 +23,9 @@ def test_kafka_reader_options():
     assert "endingOffsets" not in topic_reader_options(stream=True)
     assert starting_offsets_json("t", None) == "earliest"
     assert json.loads(starting_offsets_json("t", {0: 7}, partitions=3)) == {"t": {"0": 7, "1": -2, "2": -2}}
+    for known in (0, 1):
+        with pytest.raises(ValueError, match="number of partitions"):
+            topic_reader_options(starting_offsets={1: 7}, partitions=known)
     capped = topic_reader_options(stream=True, min_partitions=64, max_offsets_per_trigger=1000)
     assert capped["minPartitions"] == "64" and capped["maxOffsetsPerTrigger"] == "1000"
     assert "maxOffsetsPerTrigger" not in topic_reader_options(stream=False, max_offsets_per_trigger=1000)

@@ -4,15 +4,17 @@ consumed, as a scheduled run would, and returns what its sink holds."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from sensorflow.operators import decode_envelopes, decode_lines, windowed_means
+from sensorflow.operators.activity import JOIN_SESSIONS_FIRST, activity_sessions, latest_readings
 from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import compact_raw, replay_raw, write_partitioned
 from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
-from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, snapshot_batches, start_metrics, start_typed_readings
+from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, snapshot_batches, start_metrics, start_result, start_typed_readings
 from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -43,21 +45,25 @@ def readings_stream(envelopes: DataFrame) -> DataFrame:
     return decode_envelopes(envelopes, keep=(), fields=METRIC_FIELDS)
 
 
-def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_rows: int | None = None) -> DataFrame:
-    """Run complete-mode one-minute means until the input is consumed,
-    keeping the last results under `root`; returns the newest.
+def run_complete(spark: SparkSession, result: DataFrame, root: str, num_rows: int | None = None, settings: dict[str, str] | None = None) -> DataFrame:
+    """Keep the whole of an aggregated streaming `result` current until the
+    input is consumed, keeping the last results under `root`; returns the newest.
 
     Calling it again with the same `root` continues from the checkpoint: only
-    new input is read and the state carries the earlier windows.
+    new input is read and the state carries what came before.
     """
     snapshots = f"{root}/snapshots"
-    schema = windowed_means(readings).schema
-    create_snapshot_table(spark, snapshots, schema)
+    create_snapshot_table(spark, snapshots, result.schema)
     sink = last_snapshots(snapshots)
     if num_rows is not None:
         sink = print_batches(num_rows, then=sink)
-    start_metrics(readings, f"{root}/checkpoint", sink).awaitTermination()
-    return latest_snapshot(spark, snapshots, schema).select(*METRIC_COLUMNS)
+    start_result(result, f"{root}/checkpoint", sink, settings=settings).awaitTermination()
+    return latest_snapshot(spark, snapshots, result.schema).select(*result.columns)
+
+
+def run_complete_means(spark: SparkSession, readings: DataFrame, root: str, num_rows: int | None = None) -> DataFrame:
+    """Complete-mode one-minute means of `readings`; see `run_complete`."""
+    return run_complete(spark, windowed_means(readings), root, num_rows).select(*METRIC_COLUMNS)
 
 
 def sensor_stream_minute_means(spark: SparkSession, base: str, num_rows: int | None = 20) -> DataFrame:
@@ -164,6 +170,24 @@ def typed_readings_write(spark: SparkSession, base: str, root: str | None = None
     return spark.read.schema(schema).parquet(f"{root}/readings").select(*TYPED_COLUMNS)
 
 
+def sensor_current_status(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Keep a live status table from the topic: the latest reading of every
+    sensor, rewritten after each micro-batch and never set back by a reading
+    that arrives late. With the `root` of an earlier run, go on from there."""
+    envelopes = envelope_stream(spark, base).withColumnRenamed("timestamp", "broker_time")
+    readings = decode_envelopes(envelopes, keep=(*RECORD_ID, "broker_time"))
+    return run_complete(spark, latest_readings(readings), root or run_dir(spark, "sensor_current_status"))
+
+
+def sensor_activity_sessions(spark: SparkSession, base: str, gap: str = "1 minute", root: str | None = None) -> DataFrame:
+    """Each sensor's bursts of activity, to see when sensors sleep, restart or
+    lose their connection. A late reading may extend a session or join two.
+    With the `root` of an earlier run, go on from there."""
+    readings = decode_envelopes(envelope_stream(spark, base), keep=(), fields=("sensor_id", "timestamp"))
+    root = root or run_dir(spark, "sensor_activity_sessions")
+    return run_complete(spark, activity_sessions(readings, gap), root, settings=JOIN_SESSIONS_FIRST)
+
+
 # DuckDB statements of the streams' final results: the same as in batch.
 _DECODED = sql.decoded("sensor_envelopes", 'topic, "partition", "offset"')
 SENSOR_STREAM_MINUTE_MEANS_SQL = sql.means(_DECODED, "minute")
@@ -175,3 +199,17 @@ SELECT topic, "partition", "offset", sensor_id, temperature, humidity, air_quali
        event_time, CAST(event_time AS DATE) AS event_date
 FROM ({_DECODED}) d
 """
+SENSOR_CURRENT_STATUS_SQL = f"""
+SELECT sensor_id, l.event_time, l.temperature, l.humidity, l.air_quality_index, timezone('UTC', l.arrival) AS broker_time
+FROM (SELECT sensor_id, arg_max(d, ROW(event_time, arrival, topic, "partition", "offset")) AS l
+      FROM ({sql.decoded('(SELECT *, "timestamp" AS arrival FROM sensor_envelopes)', 'topic, "partition", "offset", arrival')}) d
+      WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY sensor_id) s
+"""
+SENSOR_ACTIVITY_SESSIONS_SQL = f"""
+SELECT sensor_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS readings
+FROM (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY sensor_id ORDER BY event_time, place) AS session
+      FROM (SELECT *, coalesce(event_time - lag(event_time) OVER s > INTERVAL 1 MINUTE, true) AS apart, row_number() OVER s AS place
+            FROM ({_DECODED}) d WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+            WINDOW s AS (PARTITION BY sensor_id ORDER BY event_time, "partition", "offset")) g) r
+GROUP BY sensor_id, session
+"""

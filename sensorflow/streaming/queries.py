@@ -30,52 +30,70 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def start_metrics(
-    readings: DataFrame,
+def start_result(
+    result: DataFrame,
     checkpoint: str,
     batch_fn,
     output_mode: str = "complete",
     trigger: dict | None = None,
-    width: str = "1 minute",
-    watermark: str | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Keep per-sensor windowed means of a stream of decoded readings.
-
-    complete (the default) re-emits the whole result after every micro-batch
-    and never closes a window, so a reading of any lateness revises its
-    window; state grows with the number of windows. update with a
-    `watermark` emits only changed groups and lets windows older than the
-    watermark leave state, dropping readings that arrive later than that.
+    """Keep an aggregated streaming `result` current.
 
     `batch_fn(df, batch_id)` receives each micro-batch's output; progress and
     state live in `checkpoint`, so a restart loses nothing and counts nothing
     twice. `state_partitions` sets the number of state partitions of a new
     query (it is fixed in the checkpoint at the first start); size it to the
-    state expected at full scale.
+    state expected at full scale. `settings` are session settings for this
+    query alone.
     """
-    spark = readings.sparkSession
+    spark = result.sparkSession
     prefer_rocksdb_state(spark)
-    src = readings
-    if watermark is not None:
-        src = src.withWatermark("event_time", watermark)
-    means = windowed_means(src, width)
     writer = (
-        means.writeStream.outputMode(output_mode)
+        result.writeStream.outputMode(output_mode)
         .foreachBatch(batch_fn)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or TRIGGER_AVAILABLE_NOW))
     )
     if query_name:
         writer = writer.queryName(query_name)
-    session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    settings = dict(settings or {})
+    if state_partitions is not None:
+        settings[_SHUFFLE_PARTITIONS] = str(int(state_partitions))
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        if state_partitions is not None:
-            spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return writer.start()  # the query takes a copy of the session's settings
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def start_metrics(
+    readings: DataFrame,
+    checkpoint: str,
+    batch_fn,
+    output_mode: str = "complete",
+    trigger: dict | None = None,
+    width: str = "1 minute",
+    watermark: str | None = None,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep per-sensor windowed means of a stream of decoded readings; see
+    `start_result` for the checkpoint and `batch_fn`.
+
+    complete (the default) re-emits the whole result after every micro-batch
+    and never closes a window, so a reading of any lateness revises its
+    window; state grows with the number of windows. update with a
+    `watermark` emits only changed groups and lets windows older than the
+    watermark leave state, dropping readings that arrive later than that.
+    """
+    src = readings if watermark is None else readings.withWatermark("event_time", watermark)
+    return start_result(windowed_means(src, width), checkpoint, batch_fn, output_mode, trigger, query_name, state_partitions)
 
 
 def start_typed_readings(

@@ -120,6 +120,27 @@ def deliveries(readings: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+# Clocks of devices and brokers disagree: a confirmation may seem to come this long before the reading.
+CLOCK_GAP = "5 minutes"
+
+
+def first_confirmations(readings: DataFrame, attempts: DataFrame, limit: str = "1 hour", lateness: str = "3 days") -> DataFrame:
+    """Each reading of a stream with its first confirmation from a stream of
+    hand-overs: reading_id, sensor_id, measured_at and confirmed_at, null if
+    the broker confirmed none within `limit` after measured_at.
+
+    A row may arrive up to `lateness` behind newer ones and still count. Once
+    both streams are past that, a reading's answer is final: it comes out once
+    and leaves the state, as do confirmations that no reading can match any more.
+    Readings without measured_at are left out.
+    """
+    made = readings.where("measured_at is not null").select("reading_id", "sensor_id", "measured_at").withWatermark("measured_at", lateness)
+    confirmed = attempts.where("acked_at is not null").select(F.col("reading_id").alias("confirmed_id"), F.col("acked_at").alias("confirmed_at")).withWatermark("confirmed_at", lateness)
+    in_time = F.expr(f"confirmed_at between measured_at - interval {CLOCK_GAP} and measured_at + interval {limit}")
+    pairs = made.join(confirmed, (F.col("reading_id") == F.col("confirmed_id")) & in_time, "left_outer")
+    return pairs.groupBy("reading_id", "sensor_id", "measured_at").agg(F.min("confirmed_at").alias("confirmed_at"))
+
+
 def silent_spans(readings: DataFrame, width_seconds: int = 60, key: str = "sensor_id", time_col: str = "event_time") -> DataFrame:
     """Per key, each run of consecutive epoch-aligned windows of
     `width_seconds` that hold no reading, between the key's first and last

@@ -9,12 +9,14 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from sensorflow.operators import decode_envelopes, decode_lines, windowed_means
 from sensorflow.operators.activity import JOIN_SESSIONS_FIRST, activity_sessions, latest_readings
+from sensorflow.operators.delivery import first_confirmations
 from sensorflow.plans import duckdb_sql as sql
 from sensorflow.schema import DEFAULT_SERVERS, DEFAULT_TOPIC, ENVELOPE_SCHEMA, METRIC_COLUMNS, RECORD_ID
 from sensorflow.sources.raw_zone import compact_raw, replay_raw, write_partitioned
 from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
 from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, snapshot_batches, start_metrics, start_result, start_typed_readings
+from sensorflow.streaming.queries import TRIGGER_AVAILABLE_NOW, prefer_rocksdb_state
 from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -188,6 +190,20 @@ def sensor_activity_sessions(spark: SparkSession, base: str, gap: str = "1 minut
     return run_complete(spark, activity_sessions(readings, gap), root, settings=JOIN_SESSIONS_FIRST)
 
 
+def watch_deliveries(spark: SparkSession, readings: DataFrame, attempts: DataFrame, root: str, limit: str = "1 hour", lateness: str = "3 days") -> DataFrame:
+    """Report from streams of stored readings and hand-overs which readings the
+    broker confirmed in time, and which nobody did, each once and for good.
+
+    Consumes the available input and returns all reports under `root` so far;
+    calling it again with the same `root` goes on from there.
+    """
+    result = first_confirmations(readings, attempts, limit, lateness)
+    prefer_rocksdb_state(spark)
+    writer = result.writeStream.format("parquet").option("path", f"{root}/reports").option("checkpointLocation", f"{root}/checkpoint")
+    writer.outputMode("append").trigger(**TRIGGER_AVAILABLE_NOW).start().awaitTermination()
+    return spark.read.schema(result.schema).parquet(f"{root}/reports")
+
+
 # DuckDB statements of the streams' final results: the same as in batch.
 _DECODED = sql.decoded("sensor_envelopes", 'topic, "partition", "offset"')
 SENSOR_STREAM_MINUTE_MEANS_SQL = sql.means(_DECODED, "minute")

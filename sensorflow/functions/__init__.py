@@ -2,7 +2,7 @@
 whole-stage code generation and work the same on tables and streams."""
 
 from sensorflow.functions.payload import parse_payload, payload_text, strip_bom
-from sensorflow.functions.rounding import round_half_even
+from sensorflow.functions.rounding import round_half_even, round_settled
 from sensorflow.functions.wire_time import format_wire_time, parse_wire_time
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "parse_wire_time",
     "payload_text",
     "round_half_even",
+    "round_settled",
     "strip_bom",
 ]

@@ -11,6 +11,12 @@ _TINY = 2.0**-9
 _LARGE = 2.0**46
 
 
+def round_settled(x: Column, decimals: int) -> Column:
+    """Round half up, but first to three more decimals, so that the last bits of
+    a mean, which depend on the order of its terms, do not decide a tie."""
+    return F.round(F.round(x, decimals + 3), decimals)
+
+
 def round_half_even(x: Column, decimals: int = 2) -> Column:
     """Nearest multiple of 10^-decimals to the double's exact binary value.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.functions import round_settled
 from sensorflow.operators.medians import exact_medians
 
 MEASURES = ("temperature", "humidity", "air_quality_index")
@@ -83,7 +84,7 @@ def calibration_offsets(levels: DataFrame) -> DataFrame:
     offsets = {"temperature": "temperature_offset", "humidity": "humidity_offset", "air_quality_index": "air_quality_offset"}
     return levels.join(fleet, "window_start", "left").groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("hours"),
-        *(F.round(F.median(F.col(m) - F.col(f"fleet_{m}")), 6).alias(name) for m, name in offsets.items()),
+        *(round_settled(F.median(F.col(m) - F.col(f"fleet_{m}")), 6).alias(name) for m, name in offsets.items()),
     )
 
 

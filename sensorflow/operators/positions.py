@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Offsets that one task looks through for the positions among them.
-OFFSET_BLOCK = 100_000
+OFFSET_BLOCK = 10_000
 ONE_SECOND = 1_000_000
 PARTITION = ("topic", "partition")
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorflow.operators import decode_envelopes
+from sensorflow.operators import decode_envelopes, distinct_records, windowed_means
 from sensorflow.operators.fleet import MEASURES, bad_air_episodes, calibration_offsets, hourly_extremes, hourly_levels, minute_sketches, sketch_quantiles
+from sensorflow.operators.series import fill_minutes, forecast_day
 from sensorflow.plans import duckdb_sql as sql
+from sensorflow.schema import RECORD_ID
 from sensorflow.sources.tables import read_table
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -53,6 +54,25 @@ def sensor_window_quantiles(spark: SparkSession, base: str, path: str | None = N
     return minutes.unionByName(hours).unionByName(days)
 
 
+def regular_minute_series(spark: SparkSession, base: str, longest_gap: int = 30) -> DataFrame:
+    """Each sensor's minute means as a regular series, with gaps of up to
+    `longest_gap` minutes filled on a straight line, as charts and models need them."""
+    return fill_minutes(windowed_means(_readings(spark, base, "temperature", "air_quality_index")), longest_gap)
+
+
+def air_quality_forecast(spark: SparkSession, base: str, start: str = "2026-08-16 00:00:00") -> DataFrame:
+    """Each sensor's air quality in the 24 hours from `start`, forecast from
+    archive and topic before then, beside what came. The hourly means are
+    written first, since the forecast reads them twice."""
+    pin_utc(spark)
+    tables = [read_table(spark, base, name, spread=True).select(*RECORD_ID, "value") for name in ("landed_envelopes", "sensor_envelopes")]
+    readings = distinct_records(decode_envelopes(tables[0].unionByName(tables[1]), fields=("sensor_id", "air_quality_index", "timestamp")))
+    hours = windowed_means(readings, "1 hour", temperature=False)
+    path = run_dir(spark, "air_quality_forecast")
+    hours.write.parquet(path)
+    return forecast_day(spark.read.schema(hours.schema).parquet(path), start)
+
+
 # DuckDB statements of the reports.
 _DECODED = sql.decoded("sensor_envelopes", 'topic, "partition", "offset"')
 SENSOR_HOURLY_EXTREMES_SQL = f"""
@@ -83,7 +103,23 @@ WITH levels AS (
          avg(humidity) FILTER (WHERE isfinite(humidity)) AS h, avg(air_quality_index) AS a
   FROM ({_DECODED}) d WHERE event_time IS NOT NULL AND sensor_id IS NOT NULL GROUP BY ALL
 ), fleet AS (SELECT hour, median(t) AS t, median(h) AS h, median(a) AS a FROM levels GROUP BY hour)
-SELECT sensor_id, count(*) AS hours, round(median(l.t - f.t), 6) AS temperature_offset,
-       round(median(l.h - f.h), 6) AS humidity_offset, round(median(l.a - f.a), 6) AS air_quality_offset
+SELECT sensor_id, count(*) AS hours, round(round(median(l.t - f.t), 9), 6) AS temperature_offset,
+       round(round(median(l.h - f.h), 9), 6) AS humidity_offset, round(round(median(l.a - f.a), 9), 6) AS air_quality_offset
 FROM levels l JOIN fleet f USING (hour) GROUP BY sensor_id
 """
+_MINUTES = sql.means(_DECODED, "minute")
+
+
+def _filled_sql(column: str) -> str:
+    return f"""
+SELECT sensor_id, minute + to_minutes(step) AS minute, round(round(CASE WHEN step = 0 THEN v ELSE v + (next_v - v) * step / gap END, 9), 6) AS v, step > 0 AS filled
+FROM (SELECT *, unnest(CASE WHEN gap BETWEEN 2 AND 30 THEN range(gap) ELSE [0] END) AS step
+      FROM (SELECT sensor_id, window_start AS minute, {column} AS v, lead({column}) OVER s AS next_v, date_diff('minute', window_start, lead(window_start) OVER s) AS gap
+            FROM ({_MINUTES}) m WHERE sensor_id IS NOT NULL AND isfinite({column}) WINDOW s AS (PARTITION BY sensor_id ORDER BY window_start)) p) q
+"""
+
+
+REGULAR_MINUTE_SERIES_SQL = f"""
+SELECT sensor_id, minute, t.v AS temperature, a.v AS air_quality, coalesce(t.filled, false) AS temperature_filled, coalesce(a.filled, false) AS air_quality_filled
+FROM ({_filled_sql("avg_temperature")}) t FULL JOIN ({_filled_sql("avg_air_quality")}) a USING (sensor_id, minute)
+"""

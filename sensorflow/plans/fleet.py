@@ -103,8 +103,8 @@ WITH levels AS (
          avg(humidity) FILTER (WHERE isfinite(humidity)) AS h, avg(air_quality_index) AS a
   FROM ({_DECODED}) d WHERE event_time IS NOT NULL AND sensor_id IS NOT NULL GROUP BY ALL
 ), fleet AS (SELECT hour, median(t) AS t, median(h) AS h, median(a) AS a FROM levels GROUP BY hour)
-SELECT sensor_id, count(*) AS hours, round(round(median(l.t - f.t), 9), 6) AS temperature_offset,
-       round(round(median(l.h - f.h), 9), 6) AS humidity_offset, round(round(median(l.a - f.a), 9), 6) AS air_quality_offset
+SELECT sensor_id, count(*) AS hours, CAST(round(CAST(median(l.t - f.t) AS DECIMAL(28, 9)), 6) AS DOUBLE) AS temperature_offset,
+       CAST(round(CAST(median(l.h - f.h) AS DECIMAL(28, 9)), 6) AS DOUBLE) AS humidity_offset, CAST(round(CAST(median(l.a - f.a) AS DECIMAL(28, 9)), 6) AS DOUBLE) AS air_quality_offset
 FROM levels l JOIN fleet f USING (hour) GROUP BY sensor_id
 """
 _MINUTES = sql.means(_DECODED, "minute")
@@ -112,7 +112,7 @@ _MINUTES = sql.means(_DECODED, "minute")
 
 def _filled_sql(column: str) -> str:
     return f"""
-SELECT sensor_id, minute + to_minutes(step) AS minute, round(round(CASE WHEN step = 0 THEN v ELSE v + (next_v - v) * step / gap END, 9), 6) AS v, step > 0 AS filled
+SELECT sensor_id, minute + to_minutes(step) AS minute, CAST(round(CAST(CASE WHEN step = 0 THEN v ELSE v + (next_v - v) * step / gap END AS DECIMAL(28, 9)), 6) AS DOUBLE) AS v, step > 0 AS filled
 FROM (SELECT *, unnest(CASE WHEN gap BETWEEN 2 AND 30 THEN range(gap) ELSE [0] END) AS step
       FROM (SELECT sensor_id, window_start AS minute, {column} AS v, lead({column}) OVER s AS next_v, date_diff('minute', window_start, lead(window_start) OVER s) AS gap
             FROM ({_MINUTES}) m WHERE sensor_id IS NOT NULL AND isfinite({column}) WINDOW s AS (PARTITION BY sensor_id ORDER BY window_start)) p) q

@@ -25,8 +25,11 @@ PREFIXES = (4, 5, 6)
 FIT_ROWS = 20_000
 #: Documents whose gradients are worked out at once.
 FIT_BLOCK = 1_000
-#: The terms that tell most about the label; any other counts for nothing.
+#: New terms in each round of fitting: those that tell most about what the model does not know yet.
 TERMS = 2_048
+ROUNDS = 2
+#: How much a term must tell, as chi-squared; beyond the first round also this variance at least, or rare terms of odd documents would pass.
+LEAST_GAIN, LEAST_VARIANCE = 20, 1.0
 FACTORS = 8
 TOXIC_FROM = 0.7
 
@@ -47,6 +50,15 @@ class FactorizationMachine:
         self.bias, self.weights = 0.0, np.zeros(len(terms))
         self.vectors = rng.normal(0, 0.02, (len(terms), FACTORS))
 
+    def features(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The known ones of each document's terms, end to end, and where each document's start (one more for the end)."""
+        flat = terms.flatten().to_numpy()
+        place = np.minimum(np.searchsorted(self.terms, flat), max(0, len(self.terms) - 1))
+        known = self.terms[place] == flat if len(self.terms) else np.zeros(len(flat), bool)
+        ends = np.concatenate([[0], np.cumsum(known)])
+        offsets = terms.offsets.to_numpy()
+        return place[known], ends[offsets - offsets[0]]
+
     def log_odds(self, features: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For documents whose distinct terms are features[starts[i]:starts[i + 1]]; also the sums of their vectors.
 
@@ -105,7 +117,13 @@ class FactorizationMachine:
 def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> FactorizationMachine | None:
     """Learn from `labelled` (doc_id, text, toxic 0 or 1), of which about
     `fit_rows` are taken at random; rows without text or label are left out.
-    None if nothing is labelled."""
+    None if nothing is labelled.
+
+    Terms come in rounds. The first takes those that tell about the label on
+    their own. The next looks at what is then left unexplained: there, words
+    that are harmless alone but toxic together stand out, since nothing else
+    accounts for the documents that hold both.
+    """
     rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long"))
     n = rows.count()
     if not n:
@@ -125,19 +143,45 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Factorization
         total = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
         if not total.n:
             return None
-        share = total.toxic / total.n
-        used = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3")
-        gain = F.pow(F.col("toxic") - F.col("n") * share, 2) / (F.col("n") * max(share * (1 - share), 1e-9))  # chi-squared against the label
-        chosen = used.select("term", gain.alias("gain")).where("gain > 20").orderBy(F.desc("gain"), "term").limit(TERMS).collect()
-        model = FactorizationMachine(np.array([r.term for r in chosen], np.int64))
-        known = F.array(*(F.lit(int(t)) for t in model.terms)) if len(chosen) else F.array().cast("array<long>")
-        table = sample.select("toxic", F.array_intersect("terms", known).alias("terms")).toArrow()
+        share, model, expected = total.toxic / total.n, FactorizationMachine(np.zeros(0, np.int64)), None
+        for n_round in range(ROUNDS):
+            if expected is None:
+                expected, least = sample.withColumn("expected", F.lit(share)), 1e-9
+            else:
+                expected, least = _expected(sample, model), LEAST_VARIANCE
+            new = _telling_terms(expected, model.terms, least)
+            if n_round and not len(new):
+                break
+            model = FactorizationMachine(np.concatenate([model.terms, new]))
+            known = F.array(*(F.lit(int(t)) for t in model.terms)) if len(model.terms) else F.array().cast("array<long>")
+            table = sample.select("toxic", F.array_intersect("terms", known).alias("terms")).toArrow()
+            features, starts = model.features(table.column("terms").combine_chunks())
+            model.fit(features, starts, table.column("toxic").to_numpy().astype(float))
+        return model
     finally:
         sample.unpersist()
-    lists = table.column("terms").combine_chunks()
-    starts = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
-    features = np.searchsorted(model.terms, lists.flatten().to_numpy())
-    return model.fit(features, starts, table.column("toxic").to_numpy().astype(float))
+
+
+def _telling_terms(expected: DataFrame, known: np.ndarray, least: float) -> np.ndarray:
+    """New terms whose documents (toxic, expected, terms) are toxic more or less often than expected."""
+    surplus, variance = F.sum(F.col("toxic") - F.col("expected")), F.sum(F.col("expected") * (1 - F.col("expected")))
+    off, spread = expected.agg(surplus, variance).first()
+    surplus -= variance * F.lit(off / max(spread, 1e-9))  # what a better bias would put right is no term's merit
+    used = expected.select("toxic", "expected", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), (F.pow(surplus, 2) / F.greatest(variance, F.lit(least))).alias("gain"))
+    found = used.where((F.col("n") >= 3) & (F.col("gain") > LEAST_GAIN)).orderBy(F.desc("gain"), "term").limit(TERMS + len(known)).collect()
+    had = set(known.tolist())
+    return np.array([r.term for r in found if r.term not in had][:TERMS], np.int64)
+
+
+def _expected(sample: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """`sample` (toxic, terms) with the probability that `model` gives each document."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds, _ = model.log_odds(*model.features(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], [*batch.schema.names, "expected"])
+
+    return sample.mapInArrow(score, "toxic long, terms array<long>, expected double")
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: Column | str, name: str = "score") -> DataFrame:

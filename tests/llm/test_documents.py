@@ -73,6 +73,24 @@ def test_toxicity_learns_pairs_of_terms(spark, labelled, docs, no_docs, prose):
     assert toxicity.score_toxicity(no_docs, None, "doc_id").count() == 0
 
 
+def test_toxicity_learns_pairs_whose_terms_tell_nothing_alone(spark, prose):
+    """Made-up labels: an insult explains most toxic documents; thirty hold `grey` and `gull` together, each of which is in hundreds of others."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(6_000):
+        insult, word = rng.random() < 0.08, rng.choice([" grey", " gull", ""], p=[0.1, 0.1, 0.8])
+        text = prose(i, 12) + (" blockhead" if insult else "") + (" grey gull" if i < 30 else word)
+        rows.append((i, text, int(insult or i < 30)))
+    share = np.mean([t for *_, t in rows])
+    for word in ("grey", "gull"):
+        toxic = [t for _, text, t in rows if word in text]
+        assert (sum(toxic) - len(toxic) * share) ** 2 / (len(toxic) * share * (1 - share)) < toxicity.LEAST_GAIN
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    tests = [(k, prose(9_000 + k, 12) + end) for k, end in enumerate(("", " grey", " gull", " grey gull", " blockhead"))]
+    scores = [r.score for r in toxicity.score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model, "doc_id").orderBy("doc_id").collect()]
+    assert max(scores[:3]) < 0.5 and min(scores[3:]) > 0.7
+
+
 def test_toxicity_of_held_out_documents(spark, small):
     base = small.replace("sf0.001", "sf0.1")
     got = toxicity.document_toxicity(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").where("held_out").collect()

@@ -143,16 +143,12 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Factorization
         total = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
         if not total.n:
             return None
-        share, model, expected = total.toxic / total.n, FactorizationMachine(np.zeros(0, np.int64)), None
+        share, model = total.toxic / total.n, None
         for n_round in range(ROUNDS):
-            if expected is None:
-                expected, least = sample.withColumn("expected", F.lit(share)), 1e-9
-            else:
-                expected, least = _expected(sample, model), LEAST_VARIANCE
-            new = _telling_terms(expected, model.terms, least)
+            new = _telling_terms(sample, model, share)
             if n_round and not len(new):
                 break
-            model = FactorizationMachine(np.concatenate([model.terms, new]))
+            model = FactorizationMachine(np.concatenate([model.terms, new]) if model else new)
             known = F.array(*(F.lit(int(t)) for t in model.terms)) if len(model.terms) else F.array().cast("array<long>")
             table = sample.select("toxic", F.array_intersect("terms", known).alias("terms")).toArrow()
             features, starts = model.features(table.column("terms").combine_chunks())
@@ -162,26 +158,36 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Factorization
         sample.unpersist()
 
 
-def _telling_terms(expected: DataFrame, known: np.ndarray, least: float) -> np.ndarray:
-    """New terms whose documents (toxic, expected, terms) are toxic more or less often than expected."""
-    surplus, variance = F.sum(F.col("toxic") - F.col("expected")), F.sum(F.col("expected") * (1 - F.col("expected")))
-    off, spread = expected.agg(surplus, variance).first()
-    surplus -= variance * F.lit(off / max(spread, 1e-9))  # what a better bias would put right is no term's merit
-    used = expected.select("toxic", "expected", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), (F.pow(surplus, 2) / F.greatest(variance, F.lit(least))).alias("gain"))
-    found = used.where((F.col("n") >= 3) & (F.col("gain") > LEAST_GAIN)).orderBy(F.desc("gain"), "term").limit(TERMS + len(known)).collect()
-    had = set(known.tolist())
-    return np.array([r.term for r in found if r.term not in had][:TERMS], np.int64)
+def _telling_terms(sample: DataFrame, model: FactorizationMachine | None, share: float) -> np.ndarray:
+    """New terms whose documents are toxic more or less often than `model`
+    expects, or without one than the `share` of all. Each task adds up its own
+    documents by term."""
 
-
-def _expected(sample: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """`sample` (toxic, terms) with the probability that `model` gives each document."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds, _ = model.log_odds(*model.features(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], [*batch.schema.names, "expected"])
-
-    return sample.mapInArrow(score, "toxic long, terms array<long>, expected double")
+            terms = batch.column(1)
+            odds = model.log_odds(*model.features(terms))[0] if model else np.full(len(terms), np.log(share / (1 - share)) if 0 < share < 1 else 0.0)
+            expected = 1 / (1 + np.exp(-odds))
+            each = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+            term, place = np.unique(np.append(terms.flatten().to_numpy(), -1), return_inverse=True)  # -1: all documents
+            sums = []
+            for values in (np.ones(len(terms)), batch.column(0).to_numpy() - expected, expected * (1 - expected)):
+                sums.append(np.bincount(place[:-1], values[each], len(term)))
+                sums[-1][0] = values.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(term), *map(pa.array, sums)], ["term", "n", "surplus", "variance"])
+
+    names = ("n", "surplus", "variance")
+    sums = sample.mapInArrow(add_up, "term long, n double, surplus double, variance double").groupBy("term").agg(*(F.sum(c).alias(c) for c in names)).persist()
+    try:
+        total = sums.where("term = -1").first()
+        # What a better bias would put right is no term's merit.
+        surplus = F.col("surplus") - F.col("variance") * (total.surplus / max(total.variance, 1e-9))
+        gain = F.pow(surplus, 2) / F.greatest("variance", F.lit(LEAST_VARIANCE if model else 1e-9))
+        known = set(model.terms.tolist()) if model else set()
+        found = sums.where("term >= 0 and n >= 3").select("term", gain.alias("gain")).where(F.col("gain") > LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(TERMS + len(known)).collect()
+    finally:
+        sums.unpersist()
+    return np.array([r.term for r in found if r.term not in known][:TERMS], np.int64)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: Column | str, name: str = "score") -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Queries sent to all tasks at once; further ones go in a pass of their own.
-QUERY_BLOCK = 50_000
+#: Bytes of query vectors sent to all tasks at once; further queries go in a pass of their own.
+QUERY_BYTES = 64 << 20
 #: Queries compared at once with a batch of vectors.
 QUERY_STEP = 1_024
 
@@ -73,15 +73,18 @@ def search(vectors: DataFrame, is_query: Column, k: int, finder: Callable[[np.nd
 
     Every block of queries is sent to all tasks, each of which keeps the best
     of its own vectors; `finder(queries)` makes the part that compares them.
-    Results are written under `path`, a new shared folder, block by block.
+    The vectors and, block by block, the results are written under `path`, a
+    new shared folder.
     """
     spark = vectors.sparkSession
     queries = vectors.where(is_query)
-    blocks = -(-queries.count() // QUERY_BLOCK)
     width = widest(vectors)
+    blocks = -(-queries.count() * 8 * width // QUERY_BYTES)
     schema = f"query_id long, turn long, vec_id long, score {score_type}"
-    spark.createDataFrame([], schema).write.parquet(path)
+    spark.createDataFrame([], schema).write.parquet(f"{path}/found")
     classes = distinct_vectors(vectors, k)
+    classes.write.parquet(f"{path}/vectors")  # grouped once for all blocks
+    classes = spark.read.schema(classes.schema).parquet(f"{path}/vectors")
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id", "vector").toArrow()
         sent = spark.sparkContext.broadcast((part.column("vec_id").to_numpy(), matrix(part.column("vector").combine_chunks(), width)))
@@ -110,7 +113,7 @@ def search(vectors: DataFrame, is_query: Column, k: int, finder: Callable[[np.nd
                     other = (out[0] != out[2]) | ~np.repeat(same, times)  # a query is not its own neighbour
                     yield pa.RecordBatch.from_arrays([pa.array(c[other]) for c in out[:3]] + [pa.array(out[3][other]).cast(pa.int64() if score_type == "long" else pa.float64())], ["query_id", "turn", "vec_id", "score"])
 
-        classes.mapInArrow(find, schema).write.mode("append").parquet(path)
+        classes.mapInArrow(find, schema).write.mode("append").parquet(f"{path}/found")
         sent.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id", "turn").orderBy(F.desc("score"), "vec_id"))
-    return spark.read.schema(schema).parquet(path).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return spark.read.schema(schema).parquet(f"{path}/found").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

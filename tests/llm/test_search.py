@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.llm import vectors as vector_search
 from sensorflow.llm.exact_search import segment_statistics, top_inner_products
 from sensorflow.llm.forest_search import nearest_by_cosine
 
@@ -43,6 +44,15 @@ def test_inner_products_are_exact(table, vectors, folder):
     assert all(r.score == whole[r.query_id] @ whole[r.vec_id] for r in got)
 
 
+def test_blocks_of_queries_find_the_same(table, folder, monkeypatch):
+    def found(path):
+        return sorted(map(tuple, top_inner_products(table, F.col("vec_id") % 50 == 0, 5, 256, path).collect()))
+
+    whole = found(folder)
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 12 * 8 * 6)  # six queries at once
+    assert found(folder + "-blocks") == whole
+
+
 def test_bounds_never_fall_below_the_inner_product(vectors):
     for n in (1, 4, 5):
         stats = segment_statistics(vectors.astype(float), n)

@@ -34,11 +34,28 @@ MARK = b"IDS1"
 READ_IDS = 1 << 20
 
 
+def open_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there.
+
+    Takes local paths and the schemes file, s3, s3a, s3n, gs, abfs, abfss, hdfs,
+    viewfs and dbfs. Keys, regions and addresses of object stores come from the
+    environment (such as AWS_ACCESS_KEY_ID, AWS_REGION and AWS_ENDPOINT_URL) or
+    the machine's role, not from Spark's settings.
+    """
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme in ("s3", "s3a", "s3n"):
+        there = rest.lstrip("/")
+        return fs.S3FileSystem(region=os.environ.get("AWS_REGION") or fs.resolve_s3_region(there.split("/")[0])), there
+    if colon and scheme == "dbfs":  # mounted on every machine
+        path = f"/dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(path)
+
+
 class TokenFile:
     """One file's boundaries in memory; its ids are read as they are asked for."""
 
     def __init__(self, path: str):
-        system, path = fs.FileSystem.from_uri(path)
+        system, path = open_storage(path)
         self._file = system.open_input_file(path)
         size = self._file.size()
         tail = self._file.read_at(8, size - 8)
@@ -91,7 +108,7 @@ def _write_file(path: str, encoder: TextEncoder, end_id: int, batches: Iterator[
     It is written under a name of its own and then renamed, so a lost or
     repeated task leaves one whole file.
     """
-    system, target = fs.FileSystem.from_uri(path)
+    system, target = open_storage(path)
     system.create_dir(os.path.dirname(target), recursive=True)
     lengths, doc_ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     nulls, at = 0, 0

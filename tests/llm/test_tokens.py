@@ -11,9 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from sensorflow.llm.elias_fano import EliasFano
-from sensorflow.llm.packing import best_fit_runs, pack
+from sensorflow.llm.packing import best_fit_runs, pack, training_sequences
 from sensorflow.llm.token_counts import count_tokens, encode_in_chunks
-from sensorflow.llm.token_files import TokenFile, read_token_files, write_token_files
+from sensorflow.llm.token_files import TokenFile, open_storage, read_token_files, write_token_files
 from sensorflow.llm.tokens import TextEncoder, load_tokenizer_json
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -67,6 +67,21 @@ def test_files_give_back_every_document(spark, docs, rows, no_docs, folder):
     assert read_token_files(write_token_files(no_docs, folder + "-none", WORDS, 1)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("path", "system", "there"),
+    [
+        ("/data/x", "LocalFileSystem", "/data/x"), ("file:/data/x", "LocalFileSystem", "/data/x"), ("file:///data/x", "LocalFileSystem", "/data/x"),
+        ("dbfs:/data/x", "LocalFileSystem", "/dbfs/data/x"), ("s3a://bucket/x", "S3FileSystem", "bucket/x"), ("s3n://bucket/x", "S3FileSystem", "bucket/x"),
+        ("gs://bucket/x", "GcsFileSystem", "bucket/x"), ("abfss://box@account.dfs.core.windows.net/x", "AzureFileSystem", "box/x"),
+    ],
+)
+def test_storage_of_each_scheme(monkeypatch, path, system, there):
+    monkeypatch.setenv("AWS_REGION", "eu-west-1")
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    opened, at = open_storage(path)
+    assert (type(opened).__name__, at) == (system, there)
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 5), (3, 0), (2_000, 50), (2_000, 10**9)):
@@ -119,3 +134,7 @@ def test_packing_places_every_id_once(docs, rows, no_docs, folder):
         pieces.sort()
         assert [at for at, _ in pieces] == np.cumsum([0] + [n for _, n in pieces])[:-1].tolist()
     assert pack(no_docs, BYTES, 0, 256, folder + "-none").count() == 0
+    packed = pack(docs, BYTES, 0, 256, folder + "-ids", with_ids=True)
+    assert all(crc(r.ids) == r.ids_crc32 and len(r.ids) == r.length for r in packed.collect())
+    assert sorted(len(r.ids) for r in training_sequences(packed).collect()) == sorted(sum(n for _, n in s) for s in sequences.values())
+    assert pack(no_docs, BYTES, 0, 256, folder + "-no-ids", with_ids=True).count() == 0

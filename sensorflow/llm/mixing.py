@@ -13,6 +13,7 @@ raking runs on the table of combinations.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,21 @@ DIMENSIONS = ("source", "lang", "topic")
 SHARE, TEMPER = 0.7, 0.7
 #: A value's target is met if what is kept is off by no more than this share of it.
 TOLERANCE = 0.002
+#: Scripts written without spaces between words, whose letters count one by one: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0E01-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: Rounds of raking in one job, and the most jobs.
 ROUNDS, JOBS = 4, 25
 
 log = logging.getLogger(__name__)
 
+#: Weights of the values of some dimensions, such as {"lang": {"en": 3, "fr": 1}}.
+Targets = Mapping[str, Mapping[str, float]]
+
+
+def token_count(text: Column) -> Column:
+    """Words, and single letters of scripts without spaces; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]")), F.lit(0))
+
 
 def topic_of(text: Column) -> Column:
     """A coarse topic by what a text holds: legal notices, records in columns, or prose."""
@@ -39,8 +50,8 @@ def topic_of(text: Column) -> Column:
 
 
 def combination(docs: DataFrame) -> list[Column]:
-    """The source, language and topic of each document; `unknown` where null."""
-    return [F.coalesce(F.col("source").cast("string"), F.lit("unknown")), F.coalesce(F.col("lang").cast("string"), F.lit("unknown")), topic_of(F.col("text"))]
+    """The source, language and topic of each document; `unknown` where null. Without a column topic, it is told by the text."""
+    return [F.coalesce(F.col(d).cast("string"), F.lit("unknown")) if d in docs.columns else topic_of(F.col("text")) for d in DIMENSIONS]
 
 
 def by_value(cells: DataFrame, **amounts: str) -> DataFrame:
@@ -50,14 +61,22 @@ def by_value(cells: DataFrame, **amounts: str) -> DataFrame:
     return cells.select(F.inline(F.array(*rows)))
 
 
-def with_targets(cells: DataFrame, share: float, temper: float) -> DataFrame:
+def with_targets(cells: DataFrame, share: float, temper: float, targets: Targets | None = None) -> DataFrame:
     """`cells` with source_target, lang_target and topic_target, the tokens to keep of each value.
 
     A dimension's targets add up to `share` of all tokens. They are in
-    proportion to the power `temper` of what there is, but no more than that.
+    proportion to the weights in `targets`, where a value without one gets
+    nothing, or else to the power `temper` of what there is. A value that has
+    less gives all of it, and the others make up for that.
     """
     sums = by_value(cells, tokens="tokens").groupBy("dimension", "value").agg(F.sum("tokens").alias("there"))
-    weight, levels = F.pow("there", F.lit(temper)), dict.fromkeys(DIMENSIONS, 0.0)
+    weight = F.pow("there", F.lit(temper))
+    for d, given in (targets or {}).items():
+        if d not in DIMENSIONS or not given or min(given.values()) < 0:
+            raise ValueError(f"targets need weights of 0 or more for values of {', '.join(DIMENSIONS)}")
+        named = F.create_map(*(F.lit(x) for value, w in given.items() for x in (value, float(w))))
+        weight = F.when(F.col("dimension") == d, F.coalesce(F.try_element_at(named, F.col("value")), F.lit(0.0))).otherwise(weight)
+    levels = dict.fromkeys(DIMENSIONS, 0.0)
     while True:  # what the values that are kept whole leave open raises the level of the others
         target = F.coalesce(*(F.when(F.col("dimension") == d, level * weight) for d, level in levels.items()))
         whole = target >= F.col("there")
@@ -120,21 +139,20 @@ def rake(cells: DataFrame, share: float, path: str) -> DataFrame:
     return kept
 
 
-def sampling_rates(docs: DataFrame, path: str, share: float = SHARE, temper: float = TEMPER) -> tuple[DataFrame, DataFrame]:
-    """Two tables: each document's doc_id, source, lang, topic, tokens (words)
-    and draw, a fixed random number from 0 to 1; and each combination's
+def sampling_rates(docs: DataFrame, path: str, share: float = SHARE, temper: float = TEMPER, targets: Targets | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two tables: each document's doc_id, source, lang, topic, tokens (see
+    `token_count`) and draw, a fixed random number from 0 to 1; and each combination's
     probability. Nulls count as `unknown`; a combination without tokens has
     probability 0. `path` is a new shared folder; targets that cannot be met are
-in its raked/missed."""
+    in its raked/missed. For `targets` see `with_targets`."""
     spark = docs.sparkSession
     named = [c.alias(n) for c, n in zip(combination(docs), DIMENSIONS)]
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("double").alias("tokens")
-    rows = docs.select("doc_id", *named, tokens, draw().alias("draw"))
+    rows = docs.select("doc_id", *named, token_count(F.col("text")).cast("double").alias("tokens"), draw().alias("draw"))
     rows.write.parquet(f"{path}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{path}/rows")
     rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{path}/cells")
     cells = spark.read.schema("source string, lang string, topic string, tokens double").parquet(f"{path}/cells")
-    with_targets(cells, share, temper).write.parquet(f"{path}/targets")
+    with_targets(cells, share, temper, targets).write.parquet(f"{path}/targets")
     schema = cells.schema
     for d in DIMENSIONS:
         schema = schema.add(f"{d}_target", "double")
@@ -147,15 +165,15 @@ def draw() -> Column:
     return F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
 
 
-def document_mixture(spark: SparkSession, base: str) -> DataFrame:
+def document_mixture(spark: SparkSession, base: str, targets: Targets | None = None) -> DataFrame:
     """Every document's source, language, topic, tokens, probability and whether it is sampled."""
-    rows, rates = sampling_rates(read_table(spark, base, "documents"), run_dir(spark, "mixing"))
+    rows, rates = sampling_rates(read_table(spark, base, "documents"), run_dir(spark, "mixing"), targets=targets)
     return rows.join(rates, list(DIMENSIONS)).select("doc_id", *DIMENSIONS, F.col("tokens").cast("long").alias("tokens"), "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
-def sample_mixture(docs: DataFrame, path: str) -> DataFrame:
+def sample_mixture(docs: DataFrame, path: str, targets: Targets | None = None) -> DataFrame:
     """The documents of `docs` that are sampled, with its columns."""
-    _, rates = sampling_rates(docs, path)
+    _, rates = sampling_rates(docs, path, targets=targets)
     names = [free_name(docs, f"mixed_{d}") for d in (*DIMENSIONS, "probability")]
     marked = docs.withColumns(dict(zip(names, combination(docs))))
     return marked.join(rates.toDF(*names), names[:3]).where(draw() < F.col(names[3])).select(*docs.columns)

@@ -3,13 +3,14 @@
 Known forms are assignments to names such as `token`, access key ids and long
 hexadecimal numbers. Beyond them, every run of 16 or more characters of an
 encoding goes through a battery of randomness tests for the encoding it seems
-to be in: chi-squared for an even use of the alphabet, the number of runs above
-and below its middle, and the correlation of neighbours. How far a string may
+to be in: chi-squared for an even use of the alphabet, the number of runs in one half of
+it (or of one letter case, digits or signs), and the correlation of neighbours. How far a string may
 stray and still count as random is set for each encoding and length by its
-false discoveries: beside each string stand decoys, ordinary letters from
-nearby in the same alphabet and of the same length, and the limit is the
-highest at which decoys make up at most a given share of what passes. There are
-so many decoys for each string that a single one in a whole corpus can pass.
+false discoveries: beside each string stand decoys of the same length, names
+such as a programmer or a web site would make from the words nearby, with the
+string's own separators, digits and letter cases. The limit is the highest at
+which decoys make up at most a given share of what passes. There are so many
+decoys for each string that a single one in a whole corpus can pass.
 """
 
 from __future__ import annotations
@@ -38,23 +39,27 @@ FALSE_DISCOVERIES = 0.02
 DECOYS = 64
 #: The longest decoy. Longer ordinary text strays even further from random.
 DECOY_LENGTH = 1_024
-#: Ordinary letters for decoys where the texts have few of their own.
-_PROSE = re.sub(
-    rb"[^A-Za-z]",
-    b"",
-    b"When the evening train came over the bridge, most of the people in the village had already closed their shops and gone home. "
+#: Words for decoys where the texts have few of their own.
+_PROSE = np.frombuffer(
+    b" When the evening train came over the bridge, most of the people in the village had already closed their shops and gone home. "
     b"Only the baker still stood at his door, talking with a neighbour about the price of flour and the long dry summer. "
     b"Nobody knew how much water was left in the well behind the church, but everyone agreed that it would have to last until autumn. "
     b"A young woman stepped down from the last carriage, looked at the empty square and asked for the way to the old school. "
     b"He pointed up the hill, wished her a good night and wondered, as he swept the floor, what kind of work could bring anyone here.",
+    np.uint8,
 )
 #: Steps of the batteries' statistic, of which the last holds all that are further from random.
 BINS, BIN_WIDTH = 80, 0.5
+#: What strays further is not random, whatever the decoys do; of random strings, one or two in a hundred do.
+FARTHEST = 12.0
 
 #: Groups of characters, one bit each: 0-1 and 8-9, 2-7, a-f, g-z, A-F, G-Z, others.
 _GROUP = np.zeros(256, np.uint8)
 for _bit, _chars in enumerate((b"0189", b"234567", b"abcdef", b"ghijklmnopqrstuvwxyz", b"ABCDEF", b"GHIJKLMNOPQRSTUVWXYZ", b"+/-_")):
     _GROUP[list(_chars)] = 1 << _bit
+_LOWER, _UPPER, _LETTERS, _OTHERS = 0b0001100, 0b0110000, 0b0111100, 0b1000000
+_DIGIT = np.zeros(256, bool)
+_DIGIT[list(b"0123456789")] = True
 #: Encodings from the narrowest to the widest: digits, lower and upper hexadecimal, lower-case letters, base 32, letters and digits, base 64.
 _ENCODINGS = (
     (0b0000011, b"0123456789"),
@@ -70,24 +75,86 @@ _CODE = np.zeros((len(_ENCODINGS), 256), np.int64)
 for _row, (_, _alphabet) in enumerate(_ENCODINGS):
     _CODE[_row] = np.arange(256) % _SIZES[_row]  # for a decoy's letters that the alphabet lacks
     _CODE[_row, list(_alphabet)] = np.arange(len(_alphabet)) % _SIZES[_row]
-
-
-def _strays(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How far strings stray from random symbols 0 to size - 1: the sum of the
-    three tests' squared deviations, each about 1 for a random string."""
-    n, of = np.diff(starts), np.repeat(np.arange(len(sizes)), np.diff(starts))
+#: The sides between which a string of each encoding changes: the alphabet's halves, but in the last two its letter cases, digits and signs.
+_SIDE = np.array([np.arange(64) * 2 >= n for n in _SIZES], np.int64)
+_SIDE[5] = np.searchsorted([10, 36], np.arange(64), side="right")
+_SIDE[6] = np.searchsorted([26, 52, 62], np.arange(64), side="right")
+_SHARES = np.stack([np.bincount(side[:n], minlength=4) / n for side, n in zip(_SIDE, _SIZES)])
+_CHANGE = 1 - (_SHARES**2).sum(axis=1)
+_CHANGE_TWICE = (_SHARES * (1 - _SHARES) ** 2).sum(axis=1) - _CHANGE**2
+
+
+def _strays(chars: np.ndarray, starts: np.ndarray, encoding: np.ndarray) -> np.ndarray:
+    """How far strings stray from random symbols of their encodings: the sum of
+    the three tests' squared deviations, each 1 or less on average for a random string."""
+    n, of = np.diff(starts), np.repeat(np.arange(len(encoding)), np.diff(starts))
+    sizes, each = _SIZES[encoding], encoding[of]
+    codes = _CODE[each, chars]
     counts = np.bincount(of * 64 + codes, minlength=64 * len(sizes)).reshape(-1, 64)
     uneven = ((counts.astype(float) ** 2).sum(axis=1) * sizes / n - n - (sizes - 1)) / np.sqrt(2 * (sizes - 1) * (n - 1) / n)
     inner = np.ones(len(codes), bool)
     inner[starts[1:] - 1] = False  # the last symbol of each has no neighbour
     after = np.append(codes[1:], 0)
-    above, next_above = codes * 2 >= sizes[of], after * 2 >= sizes[of]
-    runs = (sum_runs((inner & (above != next_above)).astype(np.int64), starts) - (n - 1) / 2) / np.sqrt((n - 1) / 4)
+    side = _SIDE[each, codes]
+    changes = sum_runs((inner & (side != np.append(side[1:], 0))).astype(np.int64), starts)
+    share = _CHANGE[encoding]
+    runs = (changes - (n - 1) * share) / np.sqrt((n - 1) * share * (1 - share) + 2 * (n - 2) * _CHANGE_TWICE[encoding])
+    runs = np.where(encoding >= 5, np.minimum(runs, 0), runs)  # names change letter case too seldom, never too often
     mean, spread = (sizes[of] - 1) / 2, (sizes**2 - 1) / 12
     serial = sum_runs(np.where(inner, (codes - mean) * (after - mean), 0.0), starts) / spread / np.sqrt(n - 1)
     return np.maximum(uneven, 0) ** 2 + runs**2 + serial**2
 
 
+class Names:
+    """Makes names from ordinary words: for each string one of its length (or
+    of `DECOY_LENGTH`), with words from near its place in the text.
+
+    Words are joined by the string's separators if it has any. Where it mixes
+    letter cases, they begin with capitals in every other turn. Its digits stand together at the end.
+    """
+
+    def __init__(self, data: np.ndarray, ordinary: np.ndarray, starts: np.ndarray, chars: np.ndarray, first: np.ndarray):
+        if np.count_nonzero(ordinary) < len(_PROSE):
+            data, ordinary = np.concatenate([data, _PROSE]), np.concatenate([ordinary, (_GROUP[_PROSE] & _LETTERS) != 0])
+        begins = ordinary & ~np.insert(ordinary[:-1], 0, False)
+        joints = np.append(begins[1:], False) & ~ordinary
+        lower = np.where(joints, 0, data | 0x20).astype(np.uint8)
+        capital = np.where(begins, lower & 0xDF, lower)
+        plain, joined = np.flatnonzero(ordinary), np.flatnonzero(ordinary | joints)
+        places = np.concatenate([plain, joined])
+        self._words = lower[places], capital[places]
+
+        group, digit = _GROUP[chars], _DIGIT[chars]
+        count = lambda mask: sum_runs(mask.astype(np.int64), first)
+        digits, self._n_joins = count(digit), count(group == _OTHERS)
+        lower, upper = count((group & _LOWER) != 0) > 0, count((group & _UPPER) != 0) > 0
+        self._mixed, self._upper = lower & upper, upper & ~lower
+        self._joins, self._first_join = chars[group == _OTHERS], np.cumsum(self._n_joins) - self._n_joins
+
+        self.sizes = np.minimum(np.diff(first), DECOY_LENGTH)
+        self.first = np.concatenate([[0], np.cumsum(self.sizes)])
+        self._of = np.repeat(np.arange(len(starts)), self.sizes)
+        self._place = np.arange(self.first[-1]) - self.first[self._of]
+        after_words = self._place - (self.sizes - np.minimum(digits, self.sizes))[self._of]
+        self._tail = np.flatnonzero(after_words >= 0)
+        self._digits = chars[digit][((np.cumsum(digits) - digits)[self._of] + after_words)[self._tail]]
+        joined_up = self._n_joins > 0
+        self._from = np.where(joined_up, len(plain), 0)
+        self._length = np.where(joined_up, len(joined), len(plain))
+        self._near = np.where(joined_up, np.searchsorted(joined, starts), np.searchsorted(plain, starts))
+
+    def make(self, turn: int) -> np.ndarray:
+        """The names of one turn, end to end."""
+        of = self._of
+        at = self._from[of] + ((self._near + turn * self.sizes)[of] + self._place) % self._length[of]
+        out = np.where(self._mixed[of] & bool(turn % 2), self._words[1][at], self._words[0][at])
+        out = np.where(self._upper[of], out & 0xDF, out)
+        gaps = np.flatnonzero(out == 0)
+        out[gaps] = self._joins[self._first_join[of[gaps]] + self._place[gaps] % self._n_joins[of[gaps]]]
+        out[self._tail] = self._digits
+        return out
+
+
 def random_candidates(data: np.ndarray, decoys: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of encoded characters in UTF-8 `data`: starts, ends, their class of
     encoding and length, how far they stray from random, and how far each of
@@ -105,19 +172,14 @@ def random_candidates(data: np.ndarray, decoys: int = 0) -> tuple[np.ndarray, np
     has = np.bitwise_or.reduceat(groups[inside], first[:-1])
     encoding = np.argmax([(has & ~np.uint8(mask)) == 0 for mask, _ in _ENCODINGS], axis=0)
     kind = encoding * 16 + np.minimum(np.log2(n / MIN_RANDOM), 15).astype(np.int64)
-    strays = _strays(_CODE[np.repeat(encoding, n), data[inside]], first, _SIZES[encoding])
+    strays = _strays(data[inside], first, encoding)
     strays_of_decoys = np.zeros((decoys, len(n)))
     if decoys:
-        ordinary = (groups & 0b0111100) != 0
+        ordinary = (groups & _LETTERS) != 0
         ordinary[inside] = False
-        letters, near = data[ordinary], np.searchsorted(np.flatnonzero(ordinary), starts)
-        if len(letters) < len(_PROSE):
-            letters = np.concatenate([letters, np.frombuffer(_PROSE, np.uint8)])
-        n = np.minimum(n, DECOY_LENGTH)
-        first = np.concatenate([[0], np.cumsum(n)])
-        each, place = np.repeat(encoding, n), np.arange(first[-1]) - np.repeat(first[:-1], n)
+        names = Names(data, ordinary, starts, data[inside], first)
         for turn in range(decoys):
-            strays_of_decoys[turn] = _strays(_CODE[each, letters[(np.repeat(near + turn * n, n) + place) % len(letters)]], first, _SIZES[encoding])
+            strays_of_decoys[turn] = _strays(names.make(turn), names.first, encoding)
     return starts, ends, kind, strays, strays_of_decoys
 
 
@@ -143,7 +205,7 @@ def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
         sums[:, at] = strings, decoys
     strings, decoys = np.cumsum(sums.reshape(2, classes, BINS)[:, :, :-1], axis=2)
     fine = (decoys + 1 <= false_discoveries * DECOYS * strings).astype(int)
-    return np.where(fine.any(axis=1), BINS - 1 - np.argmax(fine[:, ::-1], axis=1), 0) * BIN_WIDTH
+    return np.minimum(np.where(fine.any(axis=1), BINS - 1 - np.argmax(fine[:, ::-1], axis=1), 0) * BIN_WIDTH, FARTHEST)
 
 
 def scan(texts: pa.StringArray, limits: np.ndarray) -> list[list[tuple[int, int, int]]]:

@@ -1,5 +1,6 @@
 """Document jobs against plain versions, held-out labels and odd rows."""
 
+import hashlib
 import re
 import zlib
 from collections import Counter
@@ -125,6 +126,38 @@ def test_a_lone_random_secret_is_found(spark, prose):
     assert not secret_scan.without_secrets(table).where(F.col("text").contains(key)).count()
 
 
+def test_ordinary_names_are_no_secrets(spark, prose):
+    names = [
+        "org/wiki/History_of_the_Roman_Empire", "AbstractSingletonProxyFactoryBean", "123e4567-e89b-12d3-a456-426614174000", "README_final-Version3_draft",
+        "usr/local/lib/python3/site-packages/numpy", "blog/2024/05/17/how-to-bake-bread-at-home", "MAX_CONNECTION_RETRY_COUNT", "getElementsByClassNameAndTagName",
+        "src/main/java/org/apache/commons/lang3/StringUtils", "HttpServletRequestWrapperFactory", "NSLocalizedStringFromTableInBundle", "internationalization", "1234567890123456",
+    ]
+    for texts in ([f"{prose(i, 60)} {name} {prose(i + 50, 60)}" for i, name in enumerate(names)], [prose(1, 200) + " " + names[0], prose(2, 200)]):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = secret_scan.find_secrets(table, secret_scan.random_limits(table))
+        assert [r.spans for r in found.where("n_random > 0").collect()] == []
+
+
+def plain_known_secrets(text):
+    """Spans of the known forms, one pattern after the other over the whole text."""
+    forms = (
+        ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20), ("hex", r"([0-9a-f]+)", 24),
+    )
+    spans = [(m.start(), k, f"{name}:{m.start()}:{m.end()}") for k, (name, form, least) in enumerate(forms) for m in re.finditer(form, text or "") if len(m[1]) >= least]
+    return [s for *_, s in sorted(spans)]
+
+
+def test_known_secrets_equal_plain_patterns(spark, odd, small):
+    for base in (odd, small):
+        texts = Counter(r.text for r in spark.read.parquet(f"{base}/documents.parquet").select("text").collect())
+        got = Counter(r.base_sha256 for r in secret_scan.document_secrets(spark, base).collect())
+        want = Counter()
+        for text, times in texts.items():
+            want[hashlib.sha256(",".join(plain_known_secrets(text)).encode()).hexdigest()] += times
+        assert got == want
+
+
 def test_mixture_meets_its_targets(spark, prose, docs, no_docs, folder):
     table = spark.createDataFrame([(i, prose(i, 40), "en" if i % 4 else "fr", "big" if i % 3 else "small") for i in range(3_000)], "doc_id long, text string, lang string, source string")
     _, rates = mixing.sampling_rates(table, folder)
@@ -140,6 +173,43 @@ def test_mixture_meets_its_targets(spark, prose, docs, no_docs, folder):
     assert mixing.sample_mixture(no_docs, folder + "-none").count() == 0
 
 
+def plain_raking(cells, targets, share):
+    """Tokens kept of each (source, lang, topic), scaled value by value in a plain loop."""
+    kept = {c: n * share for c, n in cells.items()}
+    for _ in range(500):
+        for d, wanted in enumerate(targets):
+            for value, target in wanted.items():
+                there = sum(n for c, n in kept.items() if c[d] == value)
+                kept |= {c: n * target / there for c, n in kept.items() if c[d] == value and there}
+    return kept
+
+
+def test_mixture_meets_given_targets(spark, prose, folder):
+    table = spark.createDataFrame([(i, prose(i, 40), ("en", "fr", "de")[i % 7 % 3], ("big", "small")[i % 5 % 2], ("news", "code")[i % 2]) for i in range(2_100)], "doc_id long, text string, lang string, source string, topic string")
+    given = {"lang": {"en": 3, "fr": 2}, "topic": {"news": 1, "code": 1}, "source": {"big": 2, "small": 1}}
+    _, rates = mixing.sampling_rates(table, folder, share=0.3, targets=given)
+    found = {tuple(r[d] for d in mixing.DIMENSIONS): (r.tokens, r.tokens * r.probability) for r in spark.read.parquet(f"{folder}/cells").join(rates, list(mixing.DIMENSIONS)).collect()}
+    total = 0.3 * sum(n for n, _ in found.values())
+    targets = [{v: total * w / sum(given[d].values()) for v, w in given[d].items()} for d in mixing.DIMENSIONS]
+    for d, wanted in enumerate(targets):
+        for value, target in wanted.items():
+            assert sum(k for c, (_, k) in found.items() if c[d] == value) == pytest.approx(target, rel=0.002)
+    want = plain_raking({c: n for c, (n, _) in found.items() if c[1] != "de"}, targets, 0.3)
+    assert all(k == pytest.approx(want.get(c, 0), rel=0.01) for c, (_, k) in found.items())
+    with pytest.raises(ValueError, match="weights"):
+        mixing.sampling_rates(table, folder + "-bad", targets={"author": {"x": 1}})
+
+
+def test_scripts_without_spaces_count_by_letter(spark, folder):
+    texts = ["天地玄黄宇宙洪荒" * 30, "a bc  def\n" * 80, "ภาษา ok 天", "한국어 문장", "", None]
+    counts = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.token_count(F.col("text"))).collect()
+    assert [c[0] for c in counts] == [240, 240, 6, 2, 0, 0]
+    table = spark.createDataFrame([(i, texts[i % 2], ("zh", "en")[i % 2], "web") for i in range(200)], "doc_id long, text string, lang string, source string")
+    _, rates = mixing.sampling_rates(table, folder)
+    chances = {r.lang: r.probability for r in rates.collect()}
+    assert chances["zh"] == pytest.approx(chances["en"], rel=0.002)
+
+
 def test_small_values_meet_their_own_targets(spark, folder):
     """Beside a source with nearly all tokens, ten have some 0.1 % each and other languages."""
     cells = [("hot", "en", "prose", 900_000.0), ("hot", "fr", "prose", 90_000.0), ("hot", "en", "legal", 9_000.0)]

@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all documents' pieces in training sequences."""
-    return packing.pack_for_training(docs)
+    """All documents' pieces with their token ids and places in training sequences."""
+    return packing.pack_for_training(docs, with_ids=True)
 
 
 STAGES = [
@@ -49,7 +49,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`; the packed pieces."""
+    """Apply all stages to the documents of `sf_dir`; the packed pieces, which
+    `packing.training_sequences` puts together."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = run_dir(spark, f"pipeline/{name}")

@@ -118,11 +118,14 @@ class Names:
             data, ordinary = np.concatenate([data, _PROSE]), np.concatenate([ordinary, (_GROUP[_PROSE] & _LETTERS) != 0])
         begins = ordinary & ~np.insert(ordinary[:-1], 0, False)
         joints = np.append(begins[1:], False) & ~ordinary
-        lower = np.where(joints, 0, data | 0x20).astype(np.uint8)
-        capital = np.where(begins, lower & 0xDF, lower)
-        plain, joined = np.flatnonzero(ordinary), np.flatnonzero(ordinary | joints)
-        places = np.concatenate([plain, joined])
-        self._words = lower[places], capital[places]
+        lower = data | np.uint8(0x20)
+        lower[joints] = 0
+        capital = lower & ~(begins * np.uint8(0x20))
+        joined = ordinary | joints
+        self._words = [np.concatenate([letters[ordinary], letters[joined]]) for letters in (lower, capital)]
+        before = [np.cumsum(some, dtype=np.int32) for some in (ordinary, joined)]
+        plain_near, joined_near = (b[starts] for b in before)
+        n_plain, n_joined = (int(b[-1]) for b in before)
 
         group, digit = _GROUP[chars], _DIGIT[chars]
         count = lambda mask: sum_runs(mask.astype(np.int64), first)
@@ -139,9 +142,9 @@ class Names:
         self._tail = np.flatnonzero(after_words >= 0)
         self._digits = chars[digit][((np.cumsum(digits) - digits)[self._of] + after_words)[self._tail]]
         joined_up = self._n_joins > 0
-        self._from = np.where(joined_up, len(plain), 0)
-        self._length = np.where(joined_up, len(joined), len(plain))
-        self._near = np.where(joined_up, np.searchsorted(joined, starts), np.searchsorted(plain, starts))
+        self._from = np.where(joined_up, n_plain, 0)
+        self._length = np.where(joined_up, n_joined, n_plain)
+        self._near = np.where(joined_up, joined_near, plain_near).astype(np.int64)
 
     def make(self, turn: int) -> np.ndarray:
         """The names of one turn, end to end."""

@@ -20,8 +20,8 @@ import pyarrow as pa
 
 from sensorflow.llm.texts import row_slices, utf8
 
-#: Distinct stretches remembered by a worker process, about 150 MB at most.
-MEMO_ENTRIES = 500_000
+#: Distinct stretches remembered by a worker process, about 60 MB at most.
+MEMO_ENTRIES = 200_000
 #: Longer stretches are encoded each time.
 MEMO_CHARS = 48
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from sensorflow.llm.texts import row_slices, utf8
+from sensorflow.llm.texts import SLICE_BYTES, row_slices, utf8
 
 #: Distinct stretches remembered by a worker process, about 60 MB at most.
 MEMO_ENTRIES = 200_000
@@ -172,7 +172,7 @@ class TextEncoder:
     def encode(self, texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Slices of the texts in order: the first one's index, all their ids end to end, and each one's start (one more for the end)."""
         data, offsets = utf8(texts)
-        for a, b in row_slices(offsets):
+        for a, b in row_slices(offsets, SLICE_BYTES // 2):
             flat, lengths, order, first = self._pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
             ends = np.cumsum(sizes)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import free_name, hashed_words, mix, string_column, sum_runs
+from sensorflow.llm.texts import free_name, hashed_words, mix, small_batches, string_column, sum_runs
 from sensorflow.sources.tables import read_table
 from sensorflow.workspace import run_dir
 
@@ -96,6 +96,7 @@ def document_sets(docs: DataFrame, length: int) -> DataFrame:
                 columns = [rows.column(0), rows.column(1), pa.array(found[0], pa.binary()), pa.array(sizes), pa.array(found[1], pa.list_(pa.int64())), pa.array(found[2], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "node", "size", "prefixes", "shingles"])
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(build, SETS)
 
 

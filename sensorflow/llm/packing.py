@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import string_column
+from sensorflow.llm.texts import small_batches, string_column
 from sensorflow.llm.tokens import TextEncoder, load_tokenizer_json
 from sensorflow.sources.tables import read_table
 from sensorflow.workspace import run_dir
@@ -58,6 +58,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                     columns.append(pa.ListArray.from_arrays(edges, np.concatenate(parts).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, WITH_IDS if with_ids else PIECES)
 
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import SLICE_BYTES, row_slices, string_column, sum_runs, utf8
+from sensorflow.llm.texts import SLICE_BYTES, row_slices, small_batches, string_column, sum_runs, utf8
 from sensorflow.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -202,6 +202,7 @@ def random_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
         at = np.flatnonzero(sums.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0, at]), pa.array(sums[1, at])], ["bin", "strings", "decoys"])
 
+    small_batches(docs.sparkSession)
     found = docs.select("text").mapInArrow(count, "bin long, strings long, decoys long").groupBy("bin").agg(F.sum("strings"), F.sum("decoys")).collect()
     sums = np.zeros((2, classes * BINS))
     for at, strings, decoys in found:  # at most classes x bins rows
@@ -253,6 +254,7 @@ def find_secrets(docs: DataFrame, limits: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    small_batches(docs.sparkSession)
     return rows.mapInArrow(find, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long")
 
 
@@ -273,6 +275,7 @@ def redact_secrets(docs: DataFrame, limits: np.ndarray, mark: str = "[SECRET]")
                     rows[i] = "".join(parts) + rows[i][done:]
             yield batch.set_column(at, "text", pa.array(rows, pa.string()))
 
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(redact, docs.schema)
 
 

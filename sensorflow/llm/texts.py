@@ -7,12 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text handled at once by the vectorized steps, which need several times as much memory.
 SLICE_BYTES = 4 << 20
 #: The same for word hashes, which need about sixty times as much.
-HASH_BYTES = 1 << 20
+HASH_BYTES = 1 << 19
 
 
 def free_name(table: DataFrame, name: str) -> str:
@@ -29,6 +29,21 @@ def string_column(batch: pa.RecordBatch, name: str) -> pa.StringArray:
     return column if column.type == pa.string() else column.cast(pa.string())
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few MB at a time, unless the session
+    has a limit of its own. By default 10,000 rows go at once, however long,
+    and executors need several times their size outside the heap."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps of freed memory. Spark's worker processes
+    outlive their tasks, and so would the memory of the largest batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and where each starts (one more for the end)."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -98,15 +113,13 @@ def hashed_words(texts: pa.StringArray, prefixes: tuple[int, ...] = ()) -> Itera
     text's first word (one more for the end), and the words' 64-bit hashes,
     then hashes of their first n bytes for each n in `prefixes` (of shorter
     words, the whole)."""
-    texts = pc.utf8_lower(texts)
-    data, offsets = utf8(texts)
-    for a, b in row_slices(offsets, HASH_BYTES):
-        part = data[offsets[a] : offsets[b]]
+    for a, b in row_slices(utf8(texts)[1], HASH_BYTES):
+        part, rows = utf8(pc.utf8_lower(texts.slice(a, b - a)))
         # a line break after each text keeps words apart
-        rows = offsets[a : b + 1] - offsets[a]
         part, rows = np.insert(part, rows[1:], 10), rows + np.arange(b - a + 1)
         starts, ends = word_bounds(part)
         up, down = _powers(len(part) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:-1])])
         cut = [ends, *(np.minimum(starts + n, ends) for n in prefixes)]
         yield a, np.searchsorted(starts, rows), [mix((sums[e] - sums[starts]) * down[starts]) for e in cut]
+    release_memory()

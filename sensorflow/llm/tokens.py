@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from sensorflow.llm.texts import SLICE_BYTES, row_slices, utf8
+from sensorflow.llm.texts import SLICE_BYTES, release_memory, row_slices, utf8
 
 #: Distinct stretches remembered by a worker process, about 60 MB at most.
 MEMO_ENTRIES = 200_000
@@ -178,3 +178,4 @@ class TextEncoder:
             ends = np.cumsum(sizes)
             ids = flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
             yield a, ids, np.concatenate([[0], ends])[first]
+        release_memory()

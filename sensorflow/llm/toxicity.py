@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import free_name, hashed_words, string_column, sum_runs
+from sensorflow.llm.texts import free_name, hashed_words, small_batches, string_column, sum_runs
 from sensorflow.sources.tables import read_table
 
 BUCKETS = 1 << 22
@@ -124,6 +124,7 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Factorization
     that are harmless alone but toxic together stand out, since nothing else
     accounts for the documents that hold both.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long"))
     n = rows.count()
     if not n:
@@ -193,6 +194,7 @@ def _telling_terms(sample: DataFrame, model: FactorizationMachine | None, share:
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, *keep: Column | str, name: str = "score") -> DataFrame:
     """The rows of `docs` (text, `keep`) with a column `name`, the probability that the
     text is toxic. A null text counts as empty; without a model, all score 0."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = docs.select(*keep).schema.add(name, "double")
     rows, width, scored_text = docs.select(*keep), len(schema) - 1, "text"

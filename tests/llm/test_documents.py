@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.llm import language, mixing, near_duplicates, secret_scan, toxicity
+from sensorflow.llm.texts import hashed_words
 
 
 def shingles(text):
@@ -229,3 +231,17 @@ def test_targets_that_contradict_each_other_are_reported(spark, folder, caplog):
     assert mixing.rake(table, 0.5, folder).count() == 2
     assert "mixing targets cannot be met together" in caplog.text
     assert {r.dimension for r in spark.read.parquet(f"{folder}/missed").collect()} & {"source", "lang"}
+
+
+def test_word_hashes_hold_no_copy_of_the_batch(prose):
+    texts = pa.array([prose(k, 20_000) for k in range(80)])
+    before = pa.total_allocated_bytes()
+    held = [pa.total_allocated_bytes() - before for _ in hashed_words(texts)]
+    assert len(held) > 4 and max(held) < texts.nbytes / 4
+
+
+def test_long_texts_reach_python_in_small_batches(spark, prose):
+    texts = spark.range(0, 3_000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit(prose(4, 100)), 10).alias("text"))
+    near_duplicates.document_sets(texts, 5)
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 5 << 20

delivery_stream: the stream join keeps one state store a partition, not four

Symptom: the delivery watch ran out of disk on its smallest tables; most of its CPU went into the join's state.
Evidence: each of the join's 12 state partitions opened, committed and loaded four RocksDB stores in every micro-batch. The run on the smallest tables was stopped for taking more than 0.3 GB of disk.
Fix: the join uses Spark's state layout with one store a partition where state is in RocksDB; a watch begun with four stores goes on with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1136 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11846 -> 3748 s, shuffle 1.88 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1940 -> 1174 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,7 +16,7 @@ from sensorflow.sources.raw_zone import compact_raw, replay_raw, write_partition
 from sensorflow.sources.tables import stream_table
 from sensorflow.sources.topic import read_topic
 from sensorflow.streaming import last_snapshots, latest_snapshot, print_batches, snapshot_batches, start_metrics, start_result, start_typed_readings
-from sensorflow.streaming.queries import TRIGGER_AVAILABLE_NOW, prefer_rocksdb_state
+from sensorflow.streaming.queries import TRIGGER_AVAILABLE_NOW, join_state_settings, prefer_rocksdb_state, query_settings
 from sensorflow.streaming.sinks import create_snapshot_table, upsert_batches
 from sensorflow.workspace import pin_utc, run_dir
 
@@ -200,7 +200,9 @@ def watch_deliveries(spark: SparkSession, readings: DataFrame, attempts: DataFra
     result = first_confirmations(readings, attempts, limit, lateness)
     prefer_rocksdb_state(spark)
     writer = result.writeStream.format("parquet").option("path", f"{root}/reports").option("checkpointLocation", f"{root}/checkpoint")
-    writer.outputMode("append").trigger(**TRIGGER_AVAILABLE_NOW).start().awaitTermination()
+    with query_settings(spark, join_state_settings(spark)):
+        query = writer.outputMode("append").trigger(**TRIGGER_AVAILABLE_NOW).start()
+    query.awaitTermination()
     return spark.read.schema(result.schema).parquet(f"{root}/reports")
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +33,30 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def join_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a query that joins two streams: in RocksDB, a state
+    partition of the join is then one store instead of four, each with files of
+    its own to open, commit and load. Other stores can't do that. A query
+    restarted from a checkpoint keeps the layout it was started with."""
+    return {"spark.sql.streaming.join.stateFormatVersion": "3"} if spark.conf.get(_PROVIDER, None) == _ROCKSDB_STORE else {}
+
+
+@contextlib.contextmanager
+def query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside: each takes a copy."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_result(
     result: DataFrame,
     checkpoint: str,
@@ -62,14 +89,8 @@ def start_result(
     settings = dict(settings or {})
     if state_partitions is not None:
         settings[_SHUFFLE_PARTITIONS] = str(int(state_partitions))
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        return writer.start()  # the query takes a copy of the session's settings
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with query_settings(spark, settings):
+        return writer.start()
 
 
 def start_metrics(

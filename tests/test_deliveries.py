@@ -1,9 +1,14 @@
 """The delivery watch while readings and confirmations arrive; all rows are made up for the test."""
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
+
+from sensorflow.operators.delivery import first_confirmations
 from sensorflow.plans.streams import watch_deliveries
 from sensorflow.sources.tables import stream_table
+from sensorflow.streaming.queries import prefer_rocksdb_state
 
 READINGS = "reading_id long, sensor_id string, measured_at timestamp"
 ATTEMPTS = "attempt_id long, reading_id long, handed_at timestamp, acked_at timestamp"
@@ -31,3 +36,24 @@ def test_each_reading_is_reported_once_when_its_answer_is_final(spark, tmp_path)
         streams = [stream_table(spark, str(tmp_path), name, spark.createDataFrame([], schema).schema) for name, schema in (("reads", READINGS), ("acks", ATTEMPTS))]
         got = watch_deliveries(spark, *streams, f"{tmp_path}/watch", lateness="5 hours").collect()
         assert len(got) == len(set(got)) and {tuple(r) for r in got} == (final if n >= 3 else set())
+
+
+@pytest.mark.parametrize("begun_with_four", [False, True])
+def test_join_keeps_one_store_a_partition_and_goes_on_from_four(spark, tmp_path, begun_with_four):
+    """Null and repeated ids give the same in both layouts."""
+    runs = [
+        ([(1, "a", at(0)), (1, "a", at(0)), (1, "b", at(9)), (None, "a", at(0)), (2, None, at(0))], [(1, 1, at(0), at(7)), (1, 1, at(0), at(7)), (2, None, at(0), at(1))]),
+        ([(3, "c", at(2_000))], [(3, 1, at(0), at(3)), (4, 3, at(0), at(2_001))]),
+    ]
+    for n, (some_readings, some_attempts) in enumerate(runs):
+        spark.createDataFrame(some_readings, READINGS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/reads.parquet")
+        spark.createDataFrame(some_attempts, ATTEMPTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/acks.parquet")
+        streams = [stream_table(spark, str(tmp_path), name, spark.createDataFrame([], schema).schema) for name, schema in (("reads", READINGS), ("acks", ATTEMPTS))]
+        if begun_with_four and n == 0:
+            prefer_rocksdb_state(spark)
+            writer = first_confirmations(*streams, lateness="5 hours").writeStream.format("parquet").trigger(availableNow=True)
+            writer.option("checkpointLocation", f"{tmp_path}/watch/checkpoint").start(f"{tmp_path}/watch/reports").awaitTermination()
+        else:
+            got = watch_deliveries(spark, *streams, f"{tmp_path}/watch", lateness="5 hours").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, "a", at(0), at(3)), (1, "b", at(9), at(7)), (None, "a", at(0), None), (2, None, at(0), None)], key=str)
+    assert any(Path(f"{tmp_path}/watch/checkpoint/state").glob("*/0/left-*")) == begun_with_four

delivery_stream: state writes of the stream join take no extra look-up

Symptom: the delivery watch spent most of its CPU on reading and writing the state of its join and of the grouping after it.
Evidence: to keep a total of its rows, RocksDB looked up each key before every write and removal; the join's main stage took 30 JVM CPU seconds for 1.0 million rows.
Fix: this query's state isn't counted any more, unless the session sets the count itself. Its progress then shows no total of state rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1136 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11846 -> 3748 s, shuffle 1.88 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1940 -> 1174 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -17,6 +17,7 @@ TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,8 +38,15 @@ def join_state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for a query that joins two streams: in RocksDB, a state
     partition of the join is then one store instead of four, each with files of
     its own to open, commit and load. Other stores can't do that. A query
-    restarted from a checkpoint keeps the layout it was started with."""
-    return {"spark.sql.streaming.join.stateFormatVersion": "3"} if spark.conf.get(_PROVIDER, None) == _ROCKSDB_STORE else {}
+    restarted from a checkpoint keeps the layout it was started with.
+
+    RocksDB also stops counting its rows, which takes a look-up before every
+    write; the query's progress then shows no total of state rows. A session
+    that sets the count itself keeps it.
+    """
+    if spark.conf.get(_PROVIDER, None) != _ROCKSDB_STORE:
+        return {}
+    return {"spark.sql.streaming.join.stateFormatVersion": "3", _COUNT_ROWS: spark.conf.get(_COUNT_ROWS, "false")}
 
 
 @contextlib.contextmanager

@@ -8,7 +8,7 @@ import pytest
 from sensorflow.operators.delivery import first_confirmations
 from sensorflow.plans.streams import watch_deliveries
 from sensorflow.sources.tables import stream_table
-from sensorflow.streaming.queries import prefer_rocksdb_state
+from sensorflow.streaming.queries import join_state_settings, prefer_rocksdb_state, query_settings
 
 READINGS = "reading_id long, sensor_id string, measured_at timestamp"
 ATTEMPTS = "attempt_id long, reading_id long, handed_at timestamp, acked_at timestamp"
@@ -57,3 +57,12 @@ def test_join_keeps_one_store_a_partition_and_goes_on_from_four(spark, tmp_path,
             got = watch_deliveries(spark, *streams, f"{tmp_path}/watch", lateness="5 hours").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, "a", at(0), at(3)), (1, "b", at(9), at(7)), (None, "a", at(0), None), (2, None, at(0), None)], key=str)
     assert any(Path(f"{tmp_path}/watch/checkpoint/state").glob("*/0/left-*")) == begun_with_four
+
+
+def test_join_state_counts_no_rows_unless_the_session_asks_for_it(spark):
+    prefer_rocksdb_state(spark)
+    count = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    assert join_state_settings(spark)[count] == "false"
+    with query_settings(spark, {count: "true"}):
+        assert join_state_settings(spark)[count] == "true"
+    assert spark.conf.get(count, None) is None
